@@ -151,17 +151,3 @@ STATUS_GROUPS_WINDOW_SQL = (
     f" to_timestamp({_batch(20)} * 20 - k * 20 + 40) AS window_end, respcode,"
     f" list(CAST(1 AS INTEGER)) AS ones FROM requests, (SELECT unnest([0, 1]) AS k)"
     f" GROUP BY 1, 2, 3")
-
-# The shared events table rendered as access-log lines, then counted like
-# STATUS_COUNTS_WINDOW_SQL.
-_EVENTS_AS_REQUESTS = (
-    "WITH base AS (SELECT event_id, user_id, event_type, value, ts,"
-    " CAST(regexp_extract(props, '[0-9]+') AS BIGINT) AS k,"
-    " to_timestamp(1704067200 + event_id * 0.5) AS arrival_ts FROM events"
-    " WHERE event_id IS NOT NULL AND ts IS NOT NULL AND user_id IS NOT NULL"
-    " AND event_type IS NOT NULL AND value IS NOT NULL AND props IS NOT NULL),\n"
-    "coded AS (SELECT *, CASE WHEN event_type = 'error' AND k % 2 = 0 THEN '500'"
-    " WHEN event_type = 'error' THEN '404' WHEN event_type = 'signup' THEN '201'"
-    " WHEN k % 10 = 0 THEN '304' ELSE '200' END AS respcode FROM base WHERE k IS NOT NULL),\n"
-    "requests AS (SELECT arrival_ts, respcode FROM coded WHERE event_id % 97 <> 0)")
-EVENTS_LOG_STATUS_COUNTS_SQL = _status_counts(0, _EVENTS_AS_REQUESTS)
