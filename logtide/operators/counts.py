@@ -110,21 +110,26 @@ def method_count_per_batch(requests: DataFrame, length: str | int = 10,
     return key_count_per_batch(requests, "method", "requests", length, ts)
 
 
-def running_key_totals(requests: DataFrame, key: str = "method", length: str | int = 10,
-                       ts: str = "arrival_ts", value: str = "total") -> DataFrame:
-    """Cumulative rows per key at the end of every interval.
+def interval_counts(requests: DataFrame, key: str, length: str | int = 10,
+                    ts: str = "arrival_ts") -> DataFrame:
+    """Rows per (interval index, key): ``idx``, ``key``, ``n``."""
+    length_us = interval_micros(length)
+    return (requests.groupBy(batch_window(length, ts).alias("w"), key)
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .select(_index(F.col("w.start"), length_us).alias("idx"), key, "n"))
 
-    One row per interval (first to last, none skipped) and every key seen in
-    it or before, so keys never expire and totals never fall. Per-interval
-    counts are summed along each key's own interval order; each count then
-    stands for the intervals up to the key's next occurrence (or the last
-    interval), generated in bounded chunks. Only the aggregated counts are
-    shuffled by key, never the requests.
+
+def running_totals_from_counts(per: DataFrame, key: str, length: str | int = 10,
+                               value: str = "total") -> DataFrame:
+    """Cumulative counts per key at every interval from the key's first to the last.
+
+    ``per`` holds per-interval counts (``idx``, ``key``, ``n``). Counts are
+    summed along each key's own interval order; each running total then
+    stands for the intervals up to the key's next occurrence (or the overall
+    last interval), generated in bounded chunks. Only aggregated counts are
+    shuffled by key.
     """
     length_us = interval_micros(length)
-    per = (requests.groupBy(batch_window(length, ts).alias("w"), key)
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .select(_index(F.col("w.start"), length_us).alias("idx"), key, "n"))
     last = per.select(F.max(F.when(F.col("n") > 0, F.col("idx")))).scalar()
     order = Window.partitionBy(key).orderBy("idx")
     runs = per.select(
@@ -138,6 +143,17 @@ def running_key_totals(requests: DataFrame, key: str = "method", length: str | i
                         F.col(value).cast("bigint").alias(value))
 
 
+def running_key_totals(requests: DataFrame, key: str = "method", length: str | int = 10,
+                       ts: str = "arrival_ts", value: str = "total") -> DataFrame:
+    """Cumulative rows per key at the end of every interval.
+
+    One row per interval (first to last, none skipped) and every key seen in
+    it or before, so keys never expire and totals never fall.
+    """
+    per = interval_counts(requests, key, length, ts)
+    return running_totals_from_counts(per, key, length, value)
+
+
 def running_method_totals(requests: DataFrame, length: str | int = 10,
                           ts: str = "arrival_ts") -> DataFrame:
     return running_key_totals(requests, "method", length, ts, "total")
