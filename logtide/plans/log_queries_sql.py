@@ -151,3 +151,57 @@ STATUS_GROUPS_WINDOW_SQL = (
     f" to_timestamp({_batch(20)} * 20 - k * 20 + 40) AS window_end, respcode,"
     f" list(CAST(1 AS INTEGER)) AS ones FROM requests, (SELECT unnest([0, 1]) AS k)"
     f" GROUP BY 1, 2, 3")
+
+LOG_RECORD_MAP_SQL = (
+    f"WITH {REQUESTS_CTE} SELECT event_id, MAP {{'IP': ip, 'client': client, 'user': \"user\","
+    f" 'date': \"date\", 'method': method, 'request': request, 'protocol': protocol,"
+    f" 'respcode': respcode, 'size': size}} AS record FROM requests")
+
+# Streaming forms: their final results, stated as tables.
+
+EVENT_COUNT_STREAM_SQL = (
+    f"SELECT to_timestamp({_batch(2)} * 2) AS batch_start,"
+    f" to_timestamp({_batch(2)} * 2 + 2) AS batch_end, count(*) AS events"
+    f" FROM log_events GROUP BY 1, 2")
+
+GET_COUNT_STREAM_SQL = (
+    f"WITH {REQUESTS_CTE} SELECT to_timestamp({_batch(10)} * 10) AS batch_start,"
+    f" to_timestamp({_batch(10)} * 10 + 10) AS batch_end,"
+    f" count(*) FILTER (WHERE contains(method, 'GET')) AS get_requests FROM requests GROUP BY 1, 2")
+
+BATCH_DUMP_SINK_SQL = (
+    f"WITH {REQUESTS_CTE} SELECT to_timestamp({_batch(10)} * 10) AS batch_start, event_id,"
+    f" unnest(['IP', 'client', 'user', 'date', 'method', 'request', 'protocol', 'respcode',"
+    f" 'size']) AS key,"
+    f" unnest([ip, client, \"user\", \"date\", method, request, protocol, respcode, size])"
+    f" AS value FROM requests")
+
+LOG_ARCHIVE_JOB_SQL = (
+    f"WITH {DECODED_EVENTS_CTE} SELECT source,"
+    f" CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS line"
+    f" FROM decoded")
+
+CHECKPOINTED_TOTALS_SQL = (
+    f"WITH {REQUESTS_CTE} SELECT method, count(*) AS total FROM requests GROUP BY method")
+
+ACCESS_LOG_ANALYTICS_JOB_SQL = (
+    f"WITH {REQUESTS_CTE},\n"
+    f"b AS (SELECT *, {_batch(10)} AS idx FROM requests),\n"
+    f"per AS (SELECT idx, method, count(*) AS n FROM b GROUP BY 1, 2),\n"
+    f"occupied AS (SELECT DISTINCT idx FROM b),\n"
+    f"firsts AS (SELECT method, min(idx) AS first_idx FROM per GROUP BY method),\n"
+    f"totals AS (SELECT o.idx, m.method, sum(coalesce(p.n, 0)) OVER"
+    f" (PARTITION BY m.method ORDER BY o.idx) AS total FROM occupied o"
+    f" JOIN firsts m ON o.idx >= m.first_idx LEFT JOIN per p ON p.idx = o.idx AND p.method = m.method)\n"
+    f"SELECT 'get_count' AS report, to_timestamp(idx * 10) AS window_start,"
+    f" to_timestamp(idx * 10 + 10) AS window_end, NULL::VARCHAR AS key,"
+    f" count(*) FILTER (WHERE contains(method, 'GET')) AS value FROM b GROUP BY idx\n"
+    f"UNION ALL SELECT 'url_hits', to_timestamp(idx * 10), to_timestamp(idx * 10 + 10), request,"
+    f" count(*) FROM b GROUP BY idx, request\n"
+    f"UNION ALL SELECT 'method_count', to_timestamp(idx * 10), to_timestamp(idx * 10 + 10), method,"
+    f" count(*) FROM b GROUP BY idx, method\n"
+    f"UNION ALL SELECT 'status_count', to_timestamp({_batch(20)} * 20 - k * 20),"
+    f" to_timestamp({_batch(20)} * 20 - k * 20 + 40), respcode, count(*)"
+    f" FROM b, (SELECT unnest([0, 1]) AS k) GROUP BY 2, 3, 4\n"
+    f"UNION ALL SELECT 'method_total', to_timestamp(idx * 10), to_timestamp(idx * 10 + 10), method,"
+    f" CAST(total AS BIGINT) FROM totals")

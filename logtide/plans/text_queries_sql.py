@@ -17,3 +17,6 @@ WORD_COUNT_PER_BATCH_SQL = (
     f" word, count(*) AS count FROM t GROUP BY idx, word")
 
 FIRST_ROWS_SQL = "SELECT id, name, age FROM emp ORDER BY id LIMIT 10"
+
+# The streaming word count's final result equals the table form.
+STREAMING_WORD_COUNT_JOB_SQL = WORD_COUNT_PER_BATCH_SQL
