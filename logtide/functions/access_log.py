@@ -46,6 +46,22 @@ def matches_log_grammar(line: Column | str) -> Column:
     return _col(line).rlike(LOG_PATTERN)
 
 
+def rewrite_log_line(line: Column | str) -> Column:
+    """The line rewritten as its nine fields, space-separated, the date last.
+
+    A line that does not match comes back unchanged; a matching line always
+    comes back shorter (its brackets, quotes and trailing text are gone), so
+    comparing lengths tells the two apart without a second regex pass.
+    """
+    return F.regexp_replace(_col(line), _WHOLE_LINE, _REWRITE)
+
+
+def rewritten_fields(parts: Column) -> dict[str, Column]:
+    """The nine fields from ``split(rewrite_log_line(line), ' ', 9)``."""
+    by_name = {name: parts.getItem(i) for i, name in enumerate(_REWRITTEN_ORDER)}
+    return {name: by_name[name] for name in FIELDS}
+
+
 def log_fields(line: Column | str) -> dict[str, Column]:
     """The nine matched texts of a line that matches the grammar.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.operators.parse import is_get
+from logtide.session import materialize
 from logtide.operators.windows import batch_window, interval_micros, sliding_window
 
 # Longest array one generator call builds when expanding interval ranges.
@@ -45,19 +46,17 @@ def fill_interval_gaps(counts: DataFrame, length: str | int, value: str,
     """Add a zero row for every empty interval between the first and the last.
 
     ``counts`` holds one row per occupied interval (``start`` and ``value``).
-    The first and last interval come from scalar subqueries over ``counts``;
-    the full interval list is generated in bounded chunks and outer-joined
-    with the counts on the interval index. Both sides grow with the time span,
-    not with the data.
+    ``counts`` is materialized once (it has one row per occupied interval),
+    the first and last interval come from scalar subqueries over it, and the
+    full interval list is generated in bounded chunks and outer-joined with
+    the counts on the interval index. Both sides grow with the time span, not
+    with the data.
     """
     length_us = interval_micros(length)
-    occupied = counts.select(_index(F.col(start), length_us).alias("idx"), value)
-    # The bounds read the aggregate's own output (not just its grouping key),
-    # so the optimizer cannot rewrite them into a second pass over the input;
-    # the subquery reuses the aggregation's shuffle instead.
-    occupied_idx = F.when(F.col(value) >= 0, F.col("idx"))
-    lo = occupied.select(F.min(occupied_idx)).scalar()
-    hi = occupied.select(F.max(occupied_idx)).scalar()
+    occupied = materialize(counts.select(_index(F.col(start), length_us).alias("idx"), value),
+                           "interval-counts")
+    lo = occupied.select(F.min("idx")).scalar()
+    hi = occupied.select(F.max("idx")).scalar()
     grid = explode_range(counts.sparkSession.range(1), lo, hi).select("idx")
     filled = grid.join(occupied, "idx", "left")
     return filled.select(_start_of(F.col("idx"), length_us).alias(start),
@@ -130,7 +129,8 @@ def running_totals_from_counts(per: DataFrame, key: str, length: str | int = 10,
     shuffled by key.
     """
     length_us = interval_micros(length)
-    last = per.select(F.max(F.when(F.col("n") > 0, F.col("idx")))).scalar()
+    per = materialize(per, "interval-key-counts")
+    last = per.select(F.max("idx")).scalar()
     order = Window.partitionBy(key).orderBy("idx")
     runs = per.select(
         key, "idx",

@@ -16,6 +16,8 @@ from logtide.functions.access_log import (
     event_time,
     log_fields,
     matches_log_grammar,
+    rewrite_log_line,
+    rewritten_fields,
     size_in_bytes,
 )
 from logtide.functions.text import decode_text
@@ -38,12 +40,23 @@ def parse_access_log(events: DataFrame, keep: list[str] | None = None,
     ``events`` carries either ``line`` (text) or ``body`` (bytes, decoded
     here). ``keep`` lists the input columns carried along, by default
     ``event_id``; repeated rows stay repeated.
+
+    The line is decoded once and matched once: the grammar's rewrite both
+    tests the line (a match always shortens it) and lays out the fields, and
+    a zero-or-one element explode keeps the rows that matched. Filtering on
+    the rewrite directly would let the optimizer push a copy of the regex
+    below the projection and run it twice.
     """
     keep = ["event_id"] if keep is None else keep
     df = _with_line(events, line)
-    fields = log_fields(line)
-    return (df.filter(matches_log_grammar(line))
-              .select(*keep, *[fields[name].alias(name) for name in FIELDS]))
+    carried = keep + ([line] if line not in keep else [])
+    staged = df.select(*carried, rewrite_log_line(line).alias("_rewritten"))
+    matched = F.length("_rewritten") < F.length(line)
+    parts = F.when(matched, F.array(F.split("_rewritten", " ", 9))).otherwise(
+        F.array().cast("array<array<string>>"))
+    exploded = staged.select(*keep, F.explode(parts).alias("_parts"))
+    fields = rewritten_fields(F.col("_parts"))
+    return exploded.select(*keep, *[fields[name].alias(name) for name in FIELDS])
 
 
 def reject_malformed_lines(events: DataFrame, keep: list[str] | None = None,

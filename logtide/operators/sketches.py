@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.session import materialize
+
 
 def _summarize(key: str, capacity: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,7 +47,7 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 100, capacity: int = 2000,
     """
     summaries = (df.select(key).filter(F.col(key).isNotNull())
                    .mapInPandas(_summarize(key, capacity), f"{key} string, n long"))
-    merged = summaries.groupBy(key).agg(F.sum("n").alias("n"))
+    merged = materialize(summaries.groupBy(key).agg(F.sum("n").alias("n")), "heavy-hitter-summary")
     shortfall = merged.select(F.sum(F.when(F.col(key).isNull(), F.col("n")))).scalar()
     return (merged.filter(F.col(key).isNotNull())
                   .select(key, (F.col("n") + F.coalesce(shortfall, F.lit(0))).alias(estimate))

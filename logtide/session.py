@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +55,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write a (small) intermediate result as a table in the shared folder and read it back.
+
+    Used where one aggregated result feeds several branches of a plan (for
+    example its own bounds): the large input behind it is then read once,
+    and the lineage is cut, so a lost executor costs a reread of the written
+    table rather than of the input. (A plain ``checkpoint()`` would compute
+    the input twice: once for the action and once more to write the files.)
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
