@@ -1,13 +1,11 @@
 """Batch jobs over folders of stored text files.
 
-Each job takes the folder as a parameter and can run as its own program:
-``python -m logtide.plans.file_jobs line-count <folder>``.
+Each job takes the folder as a parameter; ``python -m logtide line-count``
+and ``python -m logtide backfill`` run them as programs.
 """
 
 from __future__ import annotations
 
-import argparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,12 @@ def text_file_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_count_job(spark: SparkSession, folder: str, catalogue: DataFrame | None = None) -> DataFrame:
-    """Lines per stored file. With a ``catalogue`` (file_id, path) the id is attached."""
+    """Lines per stored file.
+
+    With a ``catalogue`` (file_id, path) of the stored files, every file gets
+    a row, empty ones with 0 lines (Spark's readers never see zero-length
+    files); without it only files holding at least one line are reported.
+    """
     counts = text_files.line_counts(spark, folder)
     if catalogue is None:
         return counts
@@ -49,31 +52,3 @@ def access_log_backfill_job(spark: SparkSession, folder: str, output_dir: str,
     counts = status_counts_window(requests, length, slide, ts="event_ts")
     counts.write.mode("overwrite").parquet(f"{output_dir}/status_counts")
     return spark.read.parquet(f"{output_dir}/status_counts")
-
-
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Batch jobs over stored text files")
-    sub = parser.add_subparsers(dest="job", required=True)
-    count = sub.add_parser("line-count", help="count lines per file")
-    count.add_argument("folder")
-    count.add_argument("--output", help="write the counts here as Parquet")
-    backfill = sub.add_parser("backfill", help="status counts per sliding window of log time")
-    backfill.add_argument("folder")
-    backfill.add_argument("output_dir")
-    args = parser.parse_args(argv)
-
-    from logtide.session import build_session
-    spark = build_session(app_name=f"logtide-{args.job}")
-    if args.job == "line-count":
-        counts = line_count_job(spark, args.folder)
-        if args.output:
-            counts.write.mode("overwrite").parquet(args.output)
-        else:
-            total = counts.agg(F.sum("lines")).first()[0] or 0
-            print(f"{total} lines in {args.folder}")
-    else:
-        access_log_backfill_job(spark, args.folder, args.output_dir)
-
-
-if __name__ == "__main__":
-    main()

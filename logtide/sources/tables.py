@@ -93,3 +93,11 @@ def table_as_stream_path(data_dir: str, name: str) -> str:
     character class keeps the glob from matching the other tables.
     """
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_table_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one table from an explicit path, with its declared schema when known."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(path)

@@ -32,21 +32,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
                       decode_text(F.col("value").cast("binary")).alias("value"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` (``path``, ``length``) without reading its bytes."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                    .load(folder).select("path", "length"))
-    return listing.select(_relative(F.col("path"), folder).alias("path"), "length")
-
-
 def line_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines per file, blank lines included; an empty file counts 0.
+    """Lines per file, blank lines included: the terminators plus one if bytes follow the last.
 
-    Lines are counted per file by the text reader's own splitting (a file's
-    count is its terminators plus one if bytes follow the last), then joined
-    to the file listing so files without lines still get a row.
+    Spark's file readers skip zero-length files, so a file without lines has
+    no row here; join to a file catalogue to report it with 0 (see
+    ``line_count_job``).
     """
-    counted = read_lines(spark, folder).groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    files = list_files(spark, folder).select("path")
-    return (files.join(counted, "path", "left")
-                 .select("path", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+    return (read_lines(spark, folder).groupBy("path")
+                                     .agg(F.count(F.lit(1)).cast("bigint").alias("lines")))
