@@ -63,7 +63,7 @@ def typed_log_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_record_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request as a nine-entry map in the classic key spelling."""
+    """Each request as a nine-entry map keyed IP, client, user, date, method, ... size."""
     return parse.with_record_map(_requests(spark, data_dir, ["event_id"]))
 
 

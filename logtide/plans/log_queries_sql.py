@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the log queries return.
+"""DuckDB statements (SQL) stating what the log queries return.
 
 Each constant is one self-contained statement over tables registered under
 their own names (``log_events``, ...). Tests run them in DuckDB on small

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text-line and employee queries."""
+"""DuckDB statements (SQL) stating what the text-line and employee queries return."""
 
 # Tokens of ``line``: trailing spaces dropped, '' for an empty line, none for
 # a non-empty line of only spaces, else a split at every single space.

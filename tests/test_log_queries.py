@@ -1,4 +1,4 @@
-"""Log queries against their reference SQL, on regular and odd tables."""
+"""Log queries against their DuckDB statements, on regular and odd tables."""
 
 import pytest
 
@@ -29,7 +29,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_sql_statement(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     got = spark_rows(getattr(log_queries, name)(spark, data_dir))
     want = duckdb_rows(duckdb_connection(data_dir), CASES[name])
