@@ -43,3 +43,12 @@ def approx_distinct_words_per_batch(lines: DataFrame, length: str | int = 2, rsd
                  .agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
                  .select(F.col("w.start").alias("batch_start"), F.col("w.end").alias("batch_end"),
                          "distinct_words"))
+
+
+def filter_lines(lines: DataFrame, predicate=None) -> DataFrame:
+    """Keep the lines passing ``predicate`` (a Column); with none, every line is kept.
+
+    A constant predicate is folded away by the optimizer, so a keep-all
+    filter costs nothing.
+    """
+    return lines if predicate is None else lines.filter(predicate)

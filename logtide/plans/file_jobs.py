@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logtide.functions.access_log import event_time
 from logtide.operators.counts import status_counts_window
 from logtide.operators.parse import parse_access_log, reject_malformed_lines
+from logtide.operators.text import filter_lines
 from logtide.sources import text_files
 
 
@@ -20,14 +21,18 @@ def text_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     return text_files.read_lines(spark, folder)
 
 
-def line_count_job(spark: SparkSession, folder: str, catalogue: DataFrame | None = None) -> DataFrame:
+def line_count_job(spark: SparkSession, folder: str, catalogue: DataFrame | None = None,
+                   keep=None) -> DataFrame:
     """Lines per stored file.
 
     With a ``catalogue`` (file_id, path) of the stored files, every file gets
     a row, empty ones with 0 lines (Spark's readers never see zero-length
     files); without it only files holding at least one line are reported.
+    ``keep`` optionally filters lines (a Column over ``value``); by default
+    every line counts, blank ones included.
     """
-    counts = text_files.line_counts(spark, folder)
+    lines = filter_lines(text_files.read_lines(spark, folder), keep)
+    counts = lines.groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     if catalogue is None:
         return counts
     return (catalogue.select("file_id", "path").join(counts, "path", "left")

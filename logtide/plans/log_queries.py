@@ -137,3 +137,24 @@ def status_counts_window_offset(spark: SparkSession, data_dir: str, offset: int
         raise ValueError("offset must lie between 0 and the slide")
     return counts.status_counts_window(_requests(spark, data_dir, ["arrival_ts"]), length, slide,
                                        offset % slide)
+
+
+def client_hits_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The most active client hosts with over-estimated request counts, in bounded memory.
+
+    Health monitors and crawlers can send a large share of all requests from
+    one address; the per-task summaries keep such a key exact while the long
+    tail of clients never crosses the shuffle in full.
+    """
+    from logtide.operators.sketches import heavy_hitters
+    return heavy_hitters(_requests(spark, data_dir, []), "ip", k, estimate="requests_estimate")
+
+
+def bytes_served_per_batch(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+    """Response bytes per 10 s arrival interval and feed; sizes of '-' count as none."""
+    requests = parse.with_typed_columns(_requests(spark, data_dir, ["source", "arrival_ts"]))
+    return (requests.groupBy(windows.batch_window(length).alias("w"), "source")
+                    .agg(F.count(F.lit(1)).alias("requests"),
+                         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+                    .select(F.col("w.start").alias("batch_start"), F.col("w.end").alias("batch_end"),
+                            "source", "requests", "bytes"))

@@ -205,3 +205,10 @@ ACCESS_LOG_ANALYTICS_JOB_SQL = (
     f" FROM b, (SELECT unnest([0, 1]) AS k) GROUP BY 2, 3, 4\n"
     f"UNION ALL SELECT 'method_total', to_timestamp(idx * 10), to_timestamp(idx * 10 + 10), method,"
     f" CAST(total AS BIGINT) FROM totals")
+
+BYTES_SERVED_PER_BATCH_SQL = (
+    f"WITH {REQUESTS_CTE} SELECT to_timestamp({_batch(10)} * 10) AS batch_start,"
+    f" to_timestamp({_batch(10)} * 10 + 10) AS batch_end, source, count(*) AS requests,"
+    f" CAST(coalesce(sum(CASE WHEN regexp_full_match(size, '[0-9]+')"
+    f" THEN try_cast(size AS BIGINT) END), 0) AS BIGINT) AS bytes"
+    f" FROM requests GROUP BY 1, 2, 3")

@@ -258,6 +258,24 @@ def read_archive(spark: SparkSession, archive_root: str, roll_dirs: dict[str, st
     return out
 
 
+# -- a table function applied to every trigger on its own ----------------------------------
+
+def start_per_batch_transform(stream: Streams, transform: Callable[[DataFrame], DataFrame],
+                              output_dir: str, name: str = "transformed",
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Apply a DataFrame -> DataFrame function to each trigger's rows alone.
+
+    Unlike an aggregation on the stream, nothing carries over between
+    triggers; the result of each is written keyed by batch. Row-wise
+    functions, or ones grouping by an arrival window, give the same result
+    directly on the stream; this form is for per-trigger semantics.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(transform(batch), f"{output_dir}/{name}", batch_id)
+
+    return _start(_merged(stream).writeStream.foreachBatch(write), output_dir, name, trigger)
+
+
 # -- plain appends (file sink: exactly once through its own commit log) --------------------
 
 def start_append(stream: DataFrame, output_dir: str, name: str,

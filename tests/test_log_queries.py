@@ -24,6 +24,8 @@ CASES = {
     "status_counts_reduce_window": log_queries_sql.STATUS_COUNTS_WINDOW_SQL,
     "status_groups_window": log_queries_sql.STATUS_GROUPS_WINDOW_SQL,
     "status_counts_window_offset": log_queries_sql.STATUS_COUNTS_WINDOW_OFFSET_SQL,
+    "log_record_map": log_queries_sql.LOG_RECORD_MAP_SQL,
+    "bytes_served_per_batch": log_queries_sql.BYTES_SERVED_PER_BATCH_SQL,
 }
 
 
@@ -65,3 +67,14 @@ def test_running_totals_end_at_whole_input_counts(spark, odd):
     per_method = log_queries.parse_access_log(spark, odd).groupBy("method").count()
     assert {r.method: r.total for r in last.collect()} == \
         {r.method: r["count"] for r in per_method.collect()}
+
+
+def test_client_hits_top_against_brute_force(spark, odd):
+    top = {r.ip: r.requests_estimate for r in log_queries.client_hits_top(spark, odd).collect()}
+    exact = {r.ip: r["count"] for r in
+             log_queries.parse_access_log(spark, odd).groupBy("ip").count().collect()}
+    n = sum(exact.values())
+    assert len(top) == 20
+    assert all(exact[ip] <= est <= exact[ip] + n / 2001 for ip, est in top.items())
+    hottest = max(exact, key=exact.get)
+    assert hottest in top
