@@ -27,18 +27,22 @@ def _start_of(index: Column, length_us: int) -> Column:
 
 
 def explode_range(df: DataFrame, lo: Column, hi: Column, out: str = "idx",
-                  chunk: int = RANGE_CHUNK) -> DataFrame:
+                  chunk: int = RANGE_CHUNK, spread: bool = False) -> DataFrame:
     """One row per integer in ``[lo, hi]`` for every input row.
 
     The range is cut into chunks of at most ``chunk`` values, so no single
-    generated array grows with the length of the range.
+    generated array grows with the length of the range. With ``spread`` the
+    chunks are hash-distributed before they are expanded, so a range coming
+    from one row (a whole time span) is generated by many tasks.
     """
     c = "_range_chunk"
-    return (df.withColumn(c, F.explode(F.sequence(F.floor(lo / chunk), F.floor(hi / chunk))))
-              .withColumn(out, F.explode(F.sequence(
-                  F.greatest(lo, F.col(c) * chunk),
-                  F.least(hi, F.col(c) * chunk + (chunk - 1)))))
-              .drop(c))
+    chunks = df.withColumn(c, F.explode(F.sequence(F.floor(lo / chunk), F.floor(hi / chunk))))
+    if spread:
+        chunks = chunks.repartition(c)
+    return (chunks.withColumn(out, F.explode(F.sequence(
+                      F.greatest(lo, F.col(c) * chunk),
+                      F.least(hi, F.col(c) * chunk + (chunk - 1)))))
+                  .drop(c))
 
 
 def fill_interval_gaps(counts: DataFrame, length: str | int, value: str,
@@ -57,7 +61,7 @@ def fill_interval_gaps(counts: DataFrame, length: str | int, value: str,
                            "interval-counts")
     lo = occupied.select(F.min("idx")).scalar()
     hi = occupied.select(F.max("idx")).scalar()
-    grid = explode_range(counts.sparkSession.range(1), lo, hi).select("idx")
+    grid = explode_range(counts.sparkSession.range(1), lo, hi, spread=True).select("idx")
     filled = grid.join(occupied, "idx", "left")
     return filled.select(_start_of(F.col("idx"), length_us).alias(start),
                          _start_of(F.col("idx") + 1, length_us).alias(end),

@@ -59,6 +59,23 @@ def parse_access_log(events: DataFrame, keep: list[str] | None = None,
     return exploded.select(*keep, *[fields[name].alias(name) for name in FIELDS])
 
 
+def tag_access_log(events: DataFrame, keep: list[str] | None = None,
+                   line: str = "line") -> DataFrame:
+    """Every row once, with ``parsed`` (bool) and the nine fields (NULL when not parsed).
+
+    One regex pass serves both sides, so a job that needs the requests and
+    the quarantine can write both from a single read of its input.
+    """
+    keep = ["event_id"] if keep is None else keep
+    df = _with_line(events, line)
+    carried = keep + ([line] if line not in keep else [])
+    staged = df.select(*carried, rewrite_log_line(line).alias("_rewritten"))
+    parsed = F.length("_rewritten") < F.length(line)
+    fields = rewritten_fields(F.split("_rewritten", " ", 9))
+    return staged.select(*carried, parsed.alias("parsed"),
+                         *[F.when(parsed, fields[name]).alias(name) for name in FIELDS])
+
+
 def reject_malformed_lines(events: DataFrame, keep: list[str] | None = None,
                            line: str = "line") -> DataFrame:
     """The rows whose line does not follow the grammar, with their text.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.access_log import event_time
 from logtide.operators.counts import status_counts_window
-from logtide.operators.parse import parse_access_log, reject_malformed_lines
+from logtide.operators.parse import tag_access_log
 from logtide.operators.text import filter_lines
 from logtide.sources import text_files
 
@@ -44,16 +44,29 @@ def access_log_backfill_job(spark: SparkSession, folder: str, output_dir: str,
                             length: int = 40, slide: int = 20) -> DataFrame:
     """Response codes per sliding window of the log's own time, from archived files.
 
-    Lines that do not follow the grammar go to ``<output_dir>/quarantine``;
-    lines whose date is no real time are skipped. Counts are written to
-    ``<output_dir>/status_counts`` and returned as read back.
+    The files are read and every line matched once: one write produces
+    ``<output_dir>/lines``, partitioned by outcome, holding the unparsable
+    lines with their file (the quarantine) and, for parsed ones, only the
+    log time and response code. Counts are aggregated from that small table
+    (lines whose date is no real time are skipped), written to
+    ``<output_dir>/status_counts``, and returned as read back.
     """
     lines = text_files.read_lines(spark, folder).withColumnRenamed("value", "line")
-    reject_malformed_lines(lines, keep=["path"]).write.mode("overwrite").parquet(
-        f"{output_dir}/quarantine")
-    requests = (parse_access_log(lines, keep=[])
-                .withColumn("event_ts", event_time("date"))
-                .filter(F.col("event_ts").isNotNull()))
+    tagged = tag_access_log(lines, keep=["path"])
+    outcome = F.when(F.col("parsed"), F.lit("request")).otherwise(F.lit("rejected"))
+    (tagged.select(outcome.alias("outcome"),
+                   F.when(~F.col("parsed"), F.col("path")).alias("path"),
+                   F.when(~F.col("parsed"), F.col("line")).alias("line"),
+                   event_time("date").alias("event_ts"), "respcode")
+           .write.mode("overwrite").partitionBy("outcome").parquet(f"{output_dir}/lines"))
+    written = spark.read.parquet(f"{output_dir}/lines")
+    requests = written.filter((F.col("outcome") == "request") & F.col("event_ts").isNotNull())
     counts = status_counts_window(requests, length, slide, ts="event_ts")
     counts.write.mode("overwrite").parquet(f"{output_dir}/status_counts")
     return spark.read.parquet(f"{output_dir}/status_counts")
+
+
+def backfill_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines a backfill could not parse, with the file they came from."""
+    return (spark.read.parquet(f"{output_dir}/lines").filter(F.col("outcome") == "rejected")
+                 .select("path", "line"))
