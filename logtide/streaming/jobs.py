@@ -31,7 +31,7 @@ _COUNT_SCHEMA = "batch_start timestamp, batch_end timestamp"
 
 
 def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+    return T.StructType.fromDDL(ddl)
 
 
 def _start(writer, output_dir: str, name: str, trigger: dict | None) -> StreamingQuery:
