@@ -19,9 +19,11 @@ from logtide.functions.text import decode_text
 def _relative(path: Column, folder: str) -> Column:
     # Both the text and binary readers report qualified URIs (file:/..., hdfs://...);
     # keep what follows the folder's own last path component.
+    # The URI is percent-encoded; decode it (a literal '+' stays a '+').
+    decoded = F.url_decode(F.regexp_replace(path, "\\+", "%2B"))
     root = urlparse(folder).path if "://" in folder else folder.split(":", 1)[-1]
     root = "/" + root.strip("/") if root.startswith("/") else root.rstrip("/")
-    return F.concat(F.lit("/"), F.substring_index(path, root + "/", -1))
+    return F.concat(F.lit("/"), F.substring_index(decoded, root + "/", -1))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
