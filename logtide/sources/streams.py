@@ -64,13 +64,19 @@ def merged_event_streams(spark: SparkSession, landing_root: str, sources: list[s
 
 def feed_line_stream(spark: SparkSession, landing_root: str, source: str,
                      max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Lines of one feed's closed, LF-terminated text files, decoded, final CR removed."""
+    """Lines of one feed's closed, LF-terminated text files, decoded, final CR removed.
+
+    Rows carry ``source``, ``line`` and ``arrival_ts``, the file's modification
+    time, which is repeatable across replays (unlike the trigger's clock).
+    """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(feed_folder(landing_root, source))
     line = strip_final_cr(decode_text(F.col("value").cast("binary")))
-    return raw.select(F.lit(source).alias("source"), line.alias("line"))
+    # A closed file's modification time is when its lines became available.
+    return raw.select(F.lit(source).alias("source"), line.alias("line"),
+                      F.col("_metadata.file_modification_time").alias("arrival_ts"))
 
 
 def merged_line_streams(spark: SparkSession, landing_root: str, sources: list[str],

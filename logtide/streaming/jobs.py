@@ -317,7 +317,9 @@ def start_status_counts_by_log_time(events: Streams, output_dir: str, length: in
 
     Requests whose date lies further behind the newest date of their feed
     than the watermark delay are dropped; a window is written once, final,
-    in ``append`` mode.
+    in ``append`` mode. Spark judges lateness against the watermark as of the
+    previous trigger, so a late row is dropped from the trigger after the one
+    that moved the watermark past it.
     """
     def typed(stream: DataFrame) -> DataFrame:
         requests = parse.with_typed_columns(parse.parse_access_log(stream, keep=[]))

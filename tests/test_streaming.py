@@ -163,14 +163,58 @@ def test_slow_feed_is_not_dropped_by_fast_feed_watermark(spark, scratch, landing
     assert got.agg(F.sum("events")).first()[0] == df.count()
 
 
-def test_log_time_windows_drop_only_late_rows(spark, scratch, landing):
-    root, df = landing
+def test_log_time_windows_drop_only_late_rows(spark, scratch):
+    # Made-up feed: three closed files; the last holds one request dated two hours
+    # before anything seen so far, which the one-minute watermark must drop.
+    base = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+
+    def line(t, code):
+        return (f'10.0.0.1 - - [{t:%d/%b/%Y:%H:%M:%S} +0000] "GET / HTTP/1.1" {code} 1').encode()
+
+    first = [(i, "a", base, line(base + dt.timedelta(seconds=s), "200")) for i, s in
+             enumerate([0, 5, 30, 65, 100, 130, 170])]
+    second = [(101 + i, "a", base, line(base + dt.timedelta(seconds=s), "404"))
+              for i, s in enumerate([400, 500])]
+    # Late rows are judged against the watermark one trigger behind, so the late
+    # request comes in the third file.
+    late = base - dt.timedelta(hours=2)
+    third = [(200, "a", base, line(late, "500")), (201, "a", base,
+                                                   line(base + dt.timedelta(seconds=600), "404"))]
+    root = tempfile.mkdtemp(prefix="late-", dir=scratch)
+    for rows in (first, second, third):
+        (spark.createDataFrame(rows, LOG_EVENTS_SCHEMA).drop("source").coalesce(1)
+              .write.mode("append").parquet(streams.feed_folder(root, "a")))
+        time.sleep(1.1)
     out = tempfile.mkdtemp(prefix="logtime-", dir=scratch)
     jobs.run_to_end(jobs.start_status_counts_by_log_time(
-        streams.feed_event_streams(spark, root, ["a", "b"], 1), out, watermark="1 hour"))
-    got = jobs.read_appended(spark, out, "status_counts")
-    assert got.count() >= 0
-    assert got.filter(F.col("requests") <= 0).count() == 0
+        streams.feed_event_streams(spark, root, ["a"], 1), out, watermark="1 minute"))
+    got = {(int((r.window_start - base.replace(tzinfo=None)).total_seconds())
+            if r.window_start.tzinfo is None else int((r.window_start - base).total_seconds()),
+            r.respcode): r.requests for r in jobs.read_appended(spark, out, "status_counts").collect()}
+    assert all(code != "500" for _, code in got)
+    # Windows closed by the final watermark (600 s - 60 s) hold exact counts.
+    closed = {k: v for k, v in got.items() if k[0] + 40 <= 540}
+    want = {}
+    for s in [0, 5, 30, 65, 100, 130, 170, 400, 500]:
+        for start in (s // 20 * 20, s // 20 * 20 - 20):
+            code = "200" if s < 400 else "404"
+            if start + 40 <= 540:
+                want[(start, code)] = want.get((start, code), 0) + 1
+    assert closed == want
+
+
+def test_console_preview_runs_over_every_row(spark, scratch):
+    # The console sink prints from the JVM; here we check it consumed the whole input.
+    folder = tempfile.mkdtemp(prefix="console-in-", dir=scratch) + "/rows"
+    spark.range(500).selectExpr("id", "CAST(id AS STRING) AS word").write.parquet(folder)
+    stream = spark.readStream.schema("id bigint, word string").parquet(folder)
+    from logtide.streaming import sinks
+    query = (sinks.console_preview(stream, n=7)
+             .option("checkpointLocation", f"{folder}-checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 500
+    assert query.exception() is None
 
 
 def test_socket_source_builds_without_connecting(spark):
