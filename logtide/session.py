@@ -15,8 +15,9 @@ def build_session(master: str | None = None, app_name: str = "logtide",
     """Create (or reuse) a session with the settings the jobs assume.
 
     Time is UTC everywhere, adaptive execution is on (it coalesces small
-    shuffle partitions and splits skewed ones at run time), and the web UI is
-    off. On a cluster leave ``master`` unset so the launcher decides.
+    shuffle partitions and splits skewed ones at run time), streaming state
+    is kept in RocksDB, and the web UI is off. ``extra`` settings win. On a
+    cluster leave ``master`` unset so the launcher decides.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +30,11 @@ def build_session(master: str | None = None, app_name: str = "logtide",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    # Streaming state (per window and word, per method, ...) lives in RocksDB off
+    # the JVM heap, and each trigger checkpoints only its changes.
+    conf["spark.sql.streaming.stateStore.providerClass"] = (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
