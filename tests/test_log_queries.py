@@ -78,3 +78,19 @@ def test_client_hits_top_against_brute_force(spark, odd):
     assert all(exact[ip] <= est <= exact[ip] + n / 2001 for ip, est in top.items())
     hottest = max(exact, key=exact.get)
     assert hottest in top
+
+
+def test_tagging_agrees_with_parse_and_reject(spark, odd):
+    from pyspark.sql import functions as F
+
+    from logtide.functions.access_log import FIELDS
+    from logtide.operators import parse
+    events = spark.read.parquet(f"{odd}/log_events.parquet")
+    tagged = parse.tag_access_log(events, keep=["event_id"])
+    assert tagged.count() == events.count()
+    parsed = tagged.filter("parsed").select("event_id", *FIELDS)
+    assert spark_rows(parsed) == spark_rows(log_queries.parse_access_log(spark, odd))
+    rejected = tagged.filter(~F.col("parsed")).select("event_id")
+    assert spark_rows(rejected) == spark_rows(
+        log_queries.reject_malformed_lines(spark, odd).select("event_id"))
+    assert tagged.filter(~F.col("parsed") & F.col("method").isNotNull()).count() == 0
