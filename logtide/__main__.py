@@ -6,6 +6,7 @@ Batch jobs:
     relational-load employees read over JDBC in slices, filtered in the database
 Streaming jobs (``--once`` drains what is there and stops, else runs on):
     word-count      token counts per arrival interval of a text-line stream
+                    (stored lines, or live lines from a TCP socket)
     log-load        every feed's events merged, with per-interval counts
     ingest          parsed, typed requests plus a quarantine, exactly once
     archive         raw lines as rolling text files per feed
@@ -49,7 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     relational.add_argument("--slices", type=int, default=3)
 
     words = sub.add_parser("word-count")
-    words.add_argument("--lines", required=True, help="folder of text_lines Parquet files")
+    source = words.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="folder of text_lines Parquet files (replayable)")
+    source.add_argument("--socket", metavar="HOST:PORT",
+                        help="live lines from a TCP socket, stamped on arrival (not replayable)")
     words.add_argument("--batch-seconds", type=int, default=2)
 
     for name in ("log-load", "ingest", "archive", "totals", "analytics"):
@@ -101,7 +105,11 @@ def main(argv: list[str] | None = None) -> None:
 
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     if args.job == "word-count":
-        lines = stream_table(spark, args.lines, "text_lines")
+        if args.socket:
+            host, port = args.socket.rsplit(":", 1)
+            lines = streams.socket_text_stream(spark, host, int(port))
+        else:
+            lines = stream_table(spark, args.lines, "text_lines")
         queries = jobs.start_word_counts(lines, args.output, args.batch_seconds, trigger=trigger)
     else:
         feeds = read_table_file(spark, args.feeds, "feeds")
