@@ -220,3 +220,19 @@ def test_console_preview_runs_over_every_row(spark, scratch):
 def test_socket_source_builds_without_connecting(spark):
     stream = streams.socket_text_stream(spark, "localhost", 9999)
     assert stream.isStreaming and stream.columns == ["line", "arrival_ts"]
+
+
+def test_cli_ingest_drains_landing_folders(spark, scratch, landing):
+    from logtide.__main__ import main
+    root, df = landing
+    feeds = tempfile.mkdtemp(prefix="feeds-", dir=scratch) + "/feeds.parquet"
+    # A made-up registry of the two test feeds.
+    spark.createDataFrame(
+        [(s, f"agent-{s}", "collector.example", 4949, f"/logs/{s}.log", f"/archive/{s}", 2000, 100, 50)
+         for s in ("a", "b")],
+        "source string, agent string, host string, port int, log_path string, roll_dir string,"
+        " channel_capacity int, transaction_capacity int, max_batch_size int").write.parquet(feeds)
+    out = tempfile.mkdtemp(prefix="cli-ingest-", dir=scratch)
+    main(["ingest", "--landing", root, "--feeds", feeds, "--output", out, "--once"])
+    got = jobs.read_ingested(spark, out).count() + jobs.read_quarantine(spark, out).count()
+    assert got == df.count()
