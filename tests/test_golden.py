@@ -132,3 +132,18 @@ def test_per_batch_transform_restarts_counts_each_trigger(spark, scratch):
     got = sinks.read_batches(spark, f"{out}/transformed", stream.groupBy("word").count().schema)
     assert sorted((r.batch_id, r.word, r["count"]) for r in got.collect()) in (
         [(0, "a", 2), (0, "b", 1), (1, "a", 1)], [(0, "a", 1), (1, "a", 2), (1, "b", 1)])
+
+
+def test_word_counts_restart_every_batch(spark):
+    from logtide.operators.text import tokenize, word_count_per_batch
+    # Invented lines: 'a b a' at 0 s and 'a' at 2 s, plus the empty-token rules.
+    rows = [(1, T0, "a b a"), (2, T0 + dt.timedelta(seconds=2), "a"),
+            (3, T0 + dt.timedelta(seconds=5), "a  b "), (4, T0 + dt.timedelta(seconds=5), "   "),
+            (5, T0 + dt.timedelta(seconds=5), "")]
+    lines = spark.createDataFrame(rows, "line_id bigint, arrival_ts timestamp, line string")
+    counts = word_count_per_batch(lines)
+    assert _rows(counts, "batch_start", "word", "count") == sorted([
+        (0, "a", 2), (0, "b", 1), (2, "a", 1), (4, "a", 1), (4, "", 2), (4, "b", 1)])
+    tokens = tokenize(lines).filter("line_id >= 3")
+    assert sorted(tuple(r) for r in tokens.collect()) == [(3, 1, "a"), (3, 2, ""), (3, 3, "b"),
+                                                          (5, 1, "")]
