@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtide.functions.text import decode_text, strip_final_cr
 from logtide.operators import counts, parse, text
 from logtide.operators.windows import batch_window, interval_micros, sliding_window
+from logtide.sources.streams import union_all
 from logtide.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -52,19 +53,11 @@ def watermarked(streams: Streams, column: str, delay: str,
     ahead.
     """
     items = streams if isinstance(streams, list) else [streams]
-    marked = [(prepare(s) if prepare else s).withWatermark(column, delay) for s in items]
-    merged = marked[0]
-    for stream in marked[1:]:
-        merged = merged.unionByName(stream)
-    return merged
+    return union_all([(prepare(s) if prepare else s).withWatermark(column, delay) for s in items])
 
 
 def _merged(streams: Streams) -> DataFrame:
-    items = streams if isinstance(streams, list) else [streams]
-    merged = items[0]
-    for stream in items[1:]:
-        merged = merged.unionByName(stream)
-    return merged
+    return union_all(streams if isinstance(streams, list) else [streams])
 
 
 def _upsert(table: str) -> Callable[[DataFrame, int], None]:
@@ -189,18 +182,18 @@ _QUARANTINE_SCHEMA = "event_id bigint, source string, arrival_ts timestamp, line
 def start_ingest(events: Streams, output_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Parsed, typed requests to ``requests`` and unparsable lines to ``quarantine``.
 
-    Bodies are decoded once per trigger; both tables are written keyed by
-    batch, so a replayed trigger rewrites its own files and every input row
-    lands exactly once in exactly one table.
+    Each trigger's bodies are decoded and matched once (one regex pass tags
+    both sides); both tables are written keyed by batch, so a replayed
+    trigger rewrites its own files and every input row lands exactly once in
+    exactly one table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = parse.decode_events(batch).persist()
-        requests = parse.with_typed_columns(
-            parse.parse_access_log(decoded, keep=["event_id", "source", "arrival_ts"]))
+        tagged = parse.tag_access_log(batch, keep=["event_id", "source", "arrival_ts"]).persist()
+        requests = parse.with_typed_columns(tagged.filter(F.col("parsed")))
         sinks.write_batch(requests.select(*_REQUEST_COLUMNS), f"{output_dir}/requests", batch_id)
-        sinks.write_batch(parse.reject_malformed_lines(decoded), f"{output_dir}/quarantine",
-                          batch_id)
-        decoded.unpersist()
+        rejected = tagged.filter(~F.col("parsed")).select("event_id", "source", "arrival_ts", "line")
+        sinks.write_batch(rejected, f"{output_dir}/quarantine", batch_id)
+        tagged.unpersist()
 
     return _start(_merged(events).writeStream.foreachBatch(write), output_dir, "ingest", trigger)
 
@@ -357,20 +350,20 @@ def start_analytics(events: Streams, output_dir: str, length: int = 10, window_l
                     trigger: dict | None = None) -> list[StreamingQuery]:
     """Per-batch reports and per-window status counts, plus running method totals.
 
-    Two queries share the source. The report query decodes and parses each
+    Two queries share the source. The report query decodes and matches each
     trigger once, quarantines unparsable lines, and writes partial counts of
     every report keyed by batch (added up when read), previewing at most
     ``preview_rows`` rows on the driver. The totals query keeps per-method
     totals in its checkpoint and upserts them every trigger.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = parse.decode_events(batch).persist()
-        sinks.write_batch(parse.reject_malformed_lines(decoded), f"{output_dir}/quarantine",
-                          batch_id)
-        requests = parse.parse_access_log(decoded, keep=["arrival_ts"])
+        tagged = parse.tag_access_log(batch, keep=["event_id", "source", "arrival_ts"]).persist()
+        rejected = tagged.filter(~F.col("parsed")).select("event_id", "source", "arrival_ts", "line")
+        sinks.write_batch(rejected, f"{output_dir}/quarantine", batch_id)
+        requests = tagged.filter(F.col("parsed"))
         sinks.write_batch(_reports(requests, length, window_length, slide),
                           f"{output_dir}/report_parts", batch_id)
-        decoded.unpersist()
+        tagged.unpersist()
         if on_preview is not None or preview_rows:
             parts = sinks.read_batches(batch.sparkSession, f"{output_dir}/report_parts",
                                        _schema(_REPORT_SCHEMA))
