@@ -158,3 +158,36 @@ def bytes_served_per_batch(spark: SparkSession, data_dir: str, length: int = 10)
                          F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
                     .select(F.col("w.start").alias("batch_start"), F.col("w.end").alias("batch_end"),
                             "source", "requests", "bytes"))
+
+
+def status_class_share_window(spark: SparkSession, data_dir: str, length: int = 40,
+                              slide: int = 20) -> DataFrame:
+    """Share of 2xx, 3xx, 4xx, 5xx and other responses per sliding arrival window.
+
+    An error-rate view for alerting: one row per window holding requests,
+    each share the fraction of its requests in that status class.
+    """
+    requests = _requests(spark, data_dir, ["arrival_ts"])
+    cls = F.substring("respcode", 1, 1)
+    share = {f"share_{d}xx": F.count_if(cls == d) / F.count(F.lit(1)) for d in "2345"}
+    share["share_other"] = F.count_if(~cls.isin("2", "3", "4", "5")) / F.count(F.lit(1))
+    return (requests.groupBy(windows.sliding_window(length, slide).alias("w"))
+                    .agg(F.count(F.lit(1)).alias("requests"),
+                         *[v.cast("double").alias(k) for k, v in share.items()])
+                    .select(F.col("w.start").alias("window_start"),
+                            F.col("w.end").alias("window_end"), "requests", *share))
+
+
+def late_log_lines(spark: SparkSession, data_dir: str, delay_seconds: int = 600) -> DataFrame:
+    """Per feed and arrival hour, requests whose log date lies over ``delay_seconds``
+    before their arrival, and the largest lag (whole seconds, arrival truncated):
+    the figures a watermark delay on the log's own time has to cover."""
+    requests = parse.with_typed_columns(_requests(spark, data_dir, ["source", "arrival_ts"]))
+    dated = requests.filter(F.col("event_ts").isNotNull())
+    lag = F.unix_seconds("arrival_ts") - F.unix_seconds("event_ts")
+    return (dated.groupBy(windows.batch_window(3600).alias("w"), "source")
+                 .agg(F.count(F.lit(1)).alias("requests"),
+                      F.count_if(lag > delay_seconds).alias("late_requests"),
+                      F.max(lag).alias("max_lag_seconds"))
+                 .select(F.col("w.start").alias("hour_start"), "source", "requests",
+                         "late_requests", "max_lag_seconds"))

@@ -212,3 +212,23 @@ BYTES_SERVED_PER_BATCH_SQL = (
     f" CAST(coalesce(sum(CASE WHEN regexp_full_match(size, '[0-9]+')"
     f" THEN try_cast(size AS BIGINT) END), 0) AS BIGINT) AS bytes"
     f" FROM requests GROUP BY 1, 2, 3")
+
+STATUS_CLASS_SHARE_WINDOW_SQL = (
+    f"WITH {REQUESTS_CTE} SELECT to_timestamp({_batch(20)} * 20 - k * 20) AS window_start,"
+    f" to_timestamp({_batch(20)} * 20 - k * 20 + 40) AS window_end, count(*) AS requests,"
+    f" count(*) FILTER (WHERE left(respcode, 1) = '2') / count(*) AS share_2xx,"
+    f" count(*) FILTER (WHERE left(respcode, 1) = '3') / count(*) AS share_3xx,"
+    f" count(*) FILTER (WHERE left(respcode, 1) = '4') / count(*) AS share_4xx,"
+    f" count(*) FILTER (WHERE left(respcode, 1) = '5') / count(*) AS share_5xx,"
+    f" count(*) FILTER (WHERE left(respcode, 1) NOT IN ('2', '3', '4', '5')) / count(*)"
+    f" AS share_other FROM requests, (SELECT unnest([0, 1]) AS k) GROUP BY 1, 2")
+
+LATE_LOG_LINES_SQL = (
+    f"WITH {REQUESTS_CTE},\n"
+    f"dated AS (SELECT source, arrival_ts,"
+    f" floor(epoch(arrival_ts))::BIGINT"
+    f" - floor(epoch(try_strptime(\"date\", '%d/%b/%Y:%H:%M:%S %z')))::BIGINT"
+    f" AS lag FROM requests WHERE try_strptime(\"date\", '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL)\n"
+    f"SELECT to_timestamp({_batch(3600)} * 3600) AS hour_start, source, count(*) AS requests,"
+    f" count(*) FILTER (WHERE lag > 600) AS late_requests, max(lag) AS max_lag_seconds"
+    f" FROM dated GROUP BY 1, 2")

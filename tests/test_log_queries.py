@@ -26,6 +26,8 @@ CASES = {
     "status_counts_window_offset": log_queries_sql.STATUS_COUNTS_WINDOW_OFFSET_SQL,
     "log_record_map": log_queries_sql.LOG_RECORD_MAP_SQL,
     "bytes_served_per_batch": log_queries_sql.BYTES_SERVED_PER_BATCH_SQL,
+    "status_class_share_window": log_queries_sql.STATUS_CLASS_SHARE_WINDOW_SQL,
+    "late_log_lines": log_queries_sql.LATE_LOG_LINES_SQL,
 }
 
 
