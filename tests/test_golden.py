@@ -147,3 +147,27 @@ def test_word_counts_restart_every_batch(spark):
     tokens = tokenize(lines).filter("line_id >= 3")
     assert sorted(tuple(r) for r in tokens.collect()) == [(3, 1, "a"), (3, 2, ""), (3, 3, "b"),
                                                           (5, 1, "")]
+
+
+def test_empty_inputs_give_empty_results(spark):
+    from logtide.operators.sketches import heavy_hitters
+    empty = spark.createDataFrame([], LOG_EVENTS_SCHEMA)
+    requests = parse.parse_access_log(empty, keep=["arrival_ts"])
+    assert counts.count_per_batch(empty, 2).count() == 0
+    assert counts.get_count_per_batch(requests).count() == 0
+    assert counts.running_method_totals(requests).count() == 0
+    assert counts.status_counts_reduce_window(requests).count() == 0
+    assert heavy_hitters(requests, "request", k=5).count() == 0
+
+
+def test_running_totals_carry_keys_across_long_gaps(spark):
+    # Made-up requests: GET at 0 s, POST 30,000 intervals later; totals must cover every
+    # interval in between, generated in bounded chunks.
+    line = '10.0.0.1 - - [01/Jan/2024:00:00:00 +0000] "{} / HTTP/1.1" 200 1'
+    rows = [(1, "a", T0, line.format("GET").encode()),
+            (2, "a", T0 + dt.timedelta(seconds=300000), line.format("POST").encode())]
+    requests = parse.parse_access_log(spark.createDataFrame(rows, LOG_EVENTS_SCHEMA),
+                                      keep=["arrival_ts"])
+    totals = counts.running_method_totals(requests)
+    assert totals.count() == 30001 + 1
+    assert totals.filter("method = 'GET'").agg(F.min("total"), F.max("total")).first() == (1, 1)
