@@ -1,7 +1,6 @@
 """Streaming jobs: stream results equal table results, restarts lose and repeat nothing."""
 
 import datetime as dt
-import os
 import tempfile
 import time
 
