@@ -65,3 +65,37 @@ def test_grammar_matches_python_regex(spark, lines):
         assert row.parsed == bool(match), line
         if match:
             assert [row[f] for f in FIELDS] == list(match.groups()), line
+
+
+_MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec",
+           "mar", "MAR", "Foo"]
+
+
+@st.composite
+def _log_dates(draw):
+    day = draw(st.integers(0, 32))
+    month = draw(st.sampled_from(_MONTHS))
+    year = draw(st.sampled_from([1999, 2000, 2023, 2024, 2026]))
+    hour, minute, second = draw(st.integers(0, 24)), draw(st.integers(0, 60)), draw(st.integers(0, 60))
+    sign = draw(st.sampled_from(["+", "-"]))
+    offset = draw(st.sampled_from(["0000", "0530", "0800", "1400", "0090"]))
+    return f"{day:02d}/{month}/{year}:{hour:02d}:{minute:02d}:{second:02d} {sign}{offset}"
+
+
+def _python_instant(text: str):
+    from datetime import datetime
+    try:
+        return int(datetime.strptime(text, "%d/%b/%Y:%H:%M:%S %z").timestamp())
+    except ValueError:
+        return None
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(_log_dates(), min_size=10, max_size=60))
+def test_log_dates_parse_like_python(spark, dates):
+    from pyspark.sql import functions as F
+
+    from logtide.functions import event_time
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(dates)], "i int, d string")
+    got = [r.t for r in df.select("i", F.unix_seconds(event_time("d")).alias("t")).orderBy("i").collect()]
+    assert got == [_python_instant(s) for s in dates]
