@@ -99,3 +99,44 @@ def test_log_dates_parse_like_python(spark, dates):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(dates)], "i int, d string")
     got = [r.t for r in df.select("i", F.unix_seconds(event_time("d")).alias("t")).orderBy("i").collect()]
     assert got == [_python_instant(s) for s in dates]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.integers(-10**12, 10**17),
+                          st.integers(-100, 100).map(lambda k: k * 20_000_000),
+                          st.integers(-100, 100).map(lambda k: k * 20_000_000 - 1)),
+                min_size=5, max_size=60),
+       st.sampled_from([2, 10, 20]))
+def test_windows_follow_floor_arithmetic(spark, micros, length):
+    from pyspark.sql import functions as F
+
+    from logtide.operators.windows import assign_batches, sliding_window_rows
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(micros)], "event_id int, us bigint")
+    df = df.withColumn("arrival_ts", F.timestamp_micros("us"))
+    step = length * 1_000_000
+    got = [r.s for r in assign_batches(df, length).select(
+        "event_id", F.unix_micros("batch_start").alias("s")).orderBy("event_id").collect()]
+    assert got == [m // step * step for m in micros]
+    rows = sliding_window_rows(df, 40, 20).select("event_id", F.unix_micros("window_start").alias("s"))
+    got_sliding = sorted((r.event_id, r.s) for r in rows.collect())
+    want = sorted((i, m // 20_000_000 * 20_000_000 - k * 20_000_000)
+                  for i, m in enumerate(micros) for k in (0, 1))
+    assert got_sliding == want
+
+
+def _python_size(text: str):
+    if text.isascii() and text.isdigit():
+        value = int(text)
+        return value if value < 2**63 else None
+    return None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.text(alphabet="0123456789", min_size=1, max_size=21),
+                          st.text(alphabet="0123456789-+ x٣", min_size=0, max_size=5)),
+                min_size=5, max_size=60))
+def test_sizes_parse_like_python(spark, sizes):
+    from logtide.functions import size_in_bytes
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(sizes)], "i int, size string")
+    got = [r.b for r in df.select("i", size_in_bytes("size").alias("b")).orderBy("i").collect()]
+    assert got == [_python_size(s) for s in sizes]
