@@ -221,9 +221,8 @@ def test_socket_source_builds_without_connecting(spark):
     assert stream.isStreaming and stream.columns == ["line", "arrival_ts"]
 
 
-def test_cli_ingest_drains_landing_folders(spark, scratch, landing):
-    from logtide.__main__ import main
-    root, df = landing
+@pytest.fixture(scope="module")
+def feeds_file(spark, scratch):
     feeds = tempfile.mkdtemp(prefix="feeds-", dir=scratch) + "/feeds.parquet"
     # A made-up registry of the two test feeds.
     spark.createDataFrame(
@@ -231,6 +230,34 @@ def test_cli_ingest_drains_landing_folders(spark, scratch, landing):
          for s in ("a", "b")],
         "source string, agent string, host string, port int, log_path string, roll_dir string,"
         " channel_capacity int, transaction_capacity int, max_batch_size int").write.parquet(feeds)
+    return feeds
+
+
+def test_cli_stream_programs(spark, scratch, landing, feeds_file):
+    from logtide.__main__ import main
+    root, df = landing
+    common = ["--landing", root, "--feeds", feeds_file, "--once", "--max-files-per-trigger", "3"]
+    load = tempfile.mkdtemp(prefix="cli-load-", dir=scratch)
+    main(["log-load", *common, "--output", load])
+    assert jobs.read_log_load(spark, load).count() == df.count()
+    totals = tempfile.mkdtemp(prefix="cli-totals-", dir=scratch)
+    main(["totals", *common, "--output", totals])
+    want = parse_access_log(df, keep=[]).groupBy("method").agg(F.count("*").alias("total"))
+    _same(jobs.read_method_totals(spark, totals), want)
+    archive = tempfile.mkdtemp(prefix="cli-archive-", dir=scratch)
+    main(["archive", *common, "--archive-root", archive, "--output", archive + "-state"])
+    roll_dirs = {"a": "/archive/a", "b": "/archive/b"}
+    assert jobs.read_archive(spark, archive, roll_dirs).count() == df.count()
+    analytics = tempfile.mkdtemp(prefix="cli-analytics-", dir=scratch)
+    main(["analytics", *common, "--output", analytics])
+    reports = {r.report for r in jobs.read_analytics(spark, analytics).select("report").distinct().collect()}
+    assert reports == {"get_count", "url_hits", "method_count", "method_total", "status_count"}
+
+
+def test_cli_ingest_drains_landing_folders(spark, scratch, landing, feeds_file):
+    from logtide.__main__ import main
+    root, df = landing
+    feeds = feeds_file
     out = tempfile.mkdtemp(prefix="cli-ingest-", dir=scratch)
     main(["ingest", "--landing", root, "--feeds", feeds, "--output", out, "--once"])
     got = jobs.read_ingested(spark, out).count() + jobs.read_quarantine(spark, out).count()
