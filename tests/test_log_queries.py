@@ -96,3 +96,10 @@ def test_tagging_agrees_with_parse_and_reject(spark, odd):
     assert spark_rows(rejected) == spark_rows(
         log_queries.reject_malformed_lines(spark, odd).select("event_id"))
     assert tagged.filter(~F.col("parsed") & F.col("method").isNotNull()).count() == 0
+
+
+def test_window_offset_parameter(spark, sf0001):
+    zero = log_queries.status_counts_window_offset(spark, sf0001, offset=0)
+    assert spark_rows(zero) == spark_rows(log_queries.status_counts_window(spark, sf0001))
+    with pytest.raises(ValueError):
+        log_queries.status_counts_window_offset(spark, sf0001, offset=25)
