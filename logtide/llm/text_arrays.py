@@ -33,6 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+IS_WORD = ~IS_SPACE
 #: A fixed pseudo-random value for each byte, and the same with A-Z as a-z.
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 LOWER_CODES = BYTE_CODES[LOWER]
@@ -70,6 +71,12 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def count(self, flags: np.ndarray) -> np.ndarray:
+        """How many bytes of each text have their flag set."""
+        sums = np.zeros(len(flags) + 1, dtype=np.int64)
+        np.cumsum(flags, out=sums[1:])
+        return np.diff(sums[self.offsets])
+
     def words(self, in_word: np.ndarray) -> Words:
         """Maximal runs of the bytes for which ``in_word`` holds."""
         inside = in_word[self.data]
@@ -163,6 +170,11 @@ def with_text_columns(df: DataFrame, text: str, keep: list[str], fields: list[pa
     return source.mapInArrow(run, schema)
 
 
+def keys_within(text_of: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only for equal items of the same text."""
+    return mix(hashes + text_of.astype(np.uint64) * np.uint64(_BASE))
+
+
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow list for each text, from all values and the position where each text's values start."""
     return pa.LargeListArray.from_arrays(pa.array(offsets, type=pa.int64()), pa.array(values))
