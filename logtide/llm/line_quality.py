@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.llm.keys import key_table
 from logtide.llm.text_arrays import (
     BYTE_CODES,
     BYTES,
@@ -112,13 +113,13 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, keep: tuple[str, .
              .groupBy("__site", "text_key").agg(F.first("n_words").alias("n_words"),
                                                 F.first(F.arrays_zip("lines", "line_words")).alias("held"))
              .select("__site", "text_key", "n_words", F.inline("held")))
-    frequent = (lines.groupBy("__site", "lines").count().where(F.col("count") > max_documents)
-                .select("__site", "lines"))
+    frequent = key_table(lines.groupBy("__site", "lines").count().where(F.col("count") > max_documents)
+                         .select("__site", "lines"))
     common = materialize(lines.join(frequent, ["__site", "lines"]), "common-lines")
     shares = common.groupBy("text_key").agg((F.sum("line_words") / F.first("n_words")).alias("common_share"))
-    boilerplate = (common.join(shares, "text_key").groupBy("__site", "lines")
-                   .agg(F.avg("common_share").alias("common_share"))
-                   .where(F.col("common_share") < 0.5).select("__site", "lines"))
+    boilerplate = key_table(common.join(shares, "text_key").groupBy("__site", "lines")
+                            .agg(F.avg("common_share").alias("common_share"))
+                            .where(F.col("common_share") < 0.5).select("__site", "lines"))
     depleted = (common.join(boilerplate, ["__site", "lines"]).groupBy("text_key")
                 .agg(F.sum("line_words").alias("boilerplate_words")))
 
@@ -133,6 +134,7 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, keep: tuple[str, .
 def remove_rejected(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with all their columns."""
     rejected = judge_documents(docs, keep=()).where(~F.col("kept")).select("text_key").distinct()
+    rejected = key_table(rejected)
     return docs.join(rejected, F.xxhash64(docs["source"], docs["text"]) == rejected["text_key"], "left_anti")
 
 
