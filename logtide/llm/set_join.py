@@ -11,8 +11,11 @@ twice; ``allocate`` takes whichever mix costs least.
 
 Large sets give the signatures of the first 64 segments only. Segments are
 random, so a similar pair shares at least a third of them on average; the
-chance of missing a pair at the threshold is below one in a million, and far
-smaller above it. Every candidate pair is verified on the full sets.
+number that a pair at the threshold shares is known with its spread. Sets and
+pairs that share fewer, by five standard deviations, are left out: less than
+one pair in a million at the threshold, and far fewer above it. This is what
+keeps passages that many texts quote from pairing all of them. Every candidate
+pair is verified on the full sets.
 
 Sets that meet under a signature are not paired off. Each is compared with the
 one of them that shares most signatures overall, which settles large groups of
@@ -136,10 +139,10 @@ def _signatures(elements: np.ndarray, set_of: np.ndarray, sizes: np.ndarray, per
             given = np.bincount(full // MAX_SEGMENTS, minlength=len(sizes))
             twice = (held.reshape(-1, MAX_SEGMENTS) > 1) & (np.arange(MAX_SEGMENTS) < doubled[:, None])
             short = open_sets & (given + twice.sum(axis=1) < needed) & (segments <= MAX_SEGMENTS)
-            plain = (doubled == 0) & ~short & (attempt == 0)
-            share = _fewest_shared(segments, np.minimum(segments, MAX_SEGMENTS), needed - 1)
-            share -= np.minimum(segments, MAX_SEGMENTS) - given  # segments empty in both have no signature
-            fewest = np.where(open_sets, np.minimum(fewest, np.where(plain, np.maximum(share, 1), 1)), fewest)
+            if not attempt:  # segments empty in both sets have no signature
+                usual = np.minimum(segments, MAX_SEGMENTS)
+                share = _fewest_shared(segments, usual, needed - 1) - (usual - given)
+                fewest = np.minimum(fewest, np.maximum(share, 1))
             open_sets = short
         rest = np.flatnonzero(open_sets)
         found.append(mix(band[rest].astype(np.uint64) + np.uint64(1 << 40)))
@@ -229,6 +232,8 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
 
     centres = given.groupBy("signature").agg(F.max(F.struct("support", "node"))["node"].alias("centre"))
     stars = materialize(given.join(centres, "signature").where("node <> centre")
+                        .groupBy("node", "centre").agg(F.count("*").alias("shared"), F.first("fewest").alias("fewest"))
+                        .where("shared >= fewest")
                         .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
                         .distinct(), "stars")
     links = materialize(_verified(stars, sets, percent), "verified")
