@@ -17,9 +17,11 @@ one pair in a million at the threshold, and far fewer above it. This is what
 keeps passages that many texts quote from pairing all of them. Every candidate
 pair is verified on the full sets.
 
-Sets that meet under a signature are not paired off. Each is compared with the
-one of them that shares most signatures overall, which settles large groups of
-near copies; only sets still apart after that are compared with each other.
+Sets that meet under a signature are not paired off. Each is compared with a
+centre, the set that shares most signatures overall, which settles most of a
+large group of near copies. Two sets that are still apart can only be similar
+if they have enough in common inside the centre, or share elements that the
+centre lacks, and only such pairs are compared.
 """
 
 from __future__ import annotations
@@ -178,23 +180,26 @@ def _sketch(n: int, percent: int):
     return compute
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``linked`` for each pair ``a``, ``b``, and ``new``: the elements of a that b lacks."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
 
-    def similar(batches):
+    def compare(batches):
         for batch in batches:
             x, y = (batch.column(name) for name in ("left", "right"))
-            keep = []
+            linked, new = [], []
             for i in range(batch.num_rows):
                 p, q = x[i].values.to_numpy(), y[i].values.to_numpy()
-                both = len(p) + len(q) - len(np.union1d(p, q))
-                keep.append(100 * both >= percent * (len(p) + len(q) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
+                new.append(np.setdiff1d(p, q, assume_unique=True))
+                both = len(p) - len(new[-1])
+                linked.append(100 * both >= percent * (len(p) + len(q) - both))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["a", "b"]).columns, pa.array(linked, type=pa.bool_()),
+                 pa.array(new, type=pa.list_(pa.int64()))], names=["a", "b", "linked", "new"])
 
     return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(similar, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, linked boolean, new array<long>"))
 
 
 def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str = "doc_id",
@@ -214,43 +219,64 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
          pa.field("signatures", pa.list_(pa.int64()))], _sketch(shingle, percent)), "set-signatures")
 
     # Equal sets are one node. Only signatures that different nodes share matter.
-    given = sketches.select("node", "fewest", F.explode("signatures").alias("signature"))
+    given = sketches.select("node", F.explode("signatures").alias("signature"))
     shared = (given.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low <> high").select("signature"))
     given = materialize(given.join(shared, "signature", "left_semi").distinct(), "shared-signatures")
-    support = (given.groupBy("node").agg(F.count("*").alias("support"), F.first("fewest").alias("fewest"))
-               .where("support >= fewest").select("node", "support"))
-    given = materialize(given.join(support, "node"), "candidates")
+    sets = sketches.groupBy("node").agg(F.first("fewest").alias("fewest"), F.first("n_shingles").alias("size"),
+                                        F.min("row_key").alias("row_key"))
+    support = materialize(given.groupBy("node").agg(F.count("*").alias("support")).join(sets, "node")
+                          .where("support >= fewest"), "support")
+    given = materialize(given.join(support.select("node", "support"), "node"), "candidates")
 
-    nodes = given.select("node").distinct()
-    rows = key_table(sketches.join(nodes, "node").groupBy("node").agg(F.min("row_key").alias("row_key")))
+    rows = key_table(support.select("node", "row_key"))
     sets = materialize(with_text_columns(
         keyed.join(rows, "row_key").dropDuplicates(["node"]), "text", ["node"],
         [pa.field("shingles", pa.list_(pa.int64()))],
         lambda texts, _: [lists((found := _shingles(texts, shingle))[0].view(np.int64),
                                 np.searchsorted(found[1], np.arange(len(texts) + 1)))]), "sets")
 
+    # Every set is compared with the centre it shares most signatures with.
     centres = given.groupBy("signature").agg(F.max(F.struct("support", "node"))["node"].alias("centre"))
-    stars = materialize(given.join(centres, "signature").where("node <> centre")
-                        .groupBy("node", "centre").agg(F.count("*").alias("shared"), F.first("fewest").alias("fewest"))
-                        .where("shared >= fewest")
-                        .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-                        .distinct(), "stars")
-    links = materialize(_verified(stars, sets, percent), "verified")
-
-    # What is still apart under a shared signature is compared pair by pair.
+    stars = (given.join(centres, "signature").groupBy("node", "centre").agg(F.count("*").alias("shared"))
+             .groupBy("node").agg(F.max(F.struct("shared", "centre"))["centre"].alias("centre")))
+    stars = materialize(stars, "stars")
+    compared = materialize(_compared(
+        stars.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")), sets, percent),
+        "compared")
+    links = compared.where("linked").select("a", "b")
+
+    # Sets still apart are compared pair by pair, if they can be similar at all.
+    # ``inside`` is what a set has in common with its centre.
     parts = components(links)
-    given = given.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = materialize(
+        support.join(stars, "node").join(compared.select(F.col("a").alias("node"), "new"), "node", "left")
+        .join(parts, "node", "left")
+        .select("node", "fewest", "size", "centre", "new", F.coalesce("component", "node").alias("component"),
+                (F.col("size") - F.coalesce(F.size("new"), F.lit(0))).alias("inside")), "members")
+    narrow = members.drop("new")
+    given = given.select("node", "signature").join(narrow, "node")
     apart = (given.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("signature"))
     given = materialize(given.join(apart, "signature", "left_semi"), "apart")
-    other = given.select("signature", F.col("node").alias("b"), F.col("component").alias("b_component"),
-                         F.col("fewest").alias("b_fewest"))
-    pairs = (given.withColumnRenamed("node", "a").join(other, "signature")
-             .where("a < b and component <> b_component").groupBy("a", "b")
-             .agg(F.count("*").alias("shared"), F.first(F.least("fewest", "b_fewest")).alias("least"))
-             .where("shared >= least").join(stars, ["a", "b"], "left_anti"))
-    links = links.union(materialize(_verified(pairs, sets, percent), "verified"))
+    needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+    most_inside = F.least("x.inside", "y.inside")
+    differ = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+    pair = [F.col("x.node").alias("a"), F.col("y.node").alias("b")]
+    by_signature = (
+        given.alias("x").join(given.alias("y"), (F.col("x.signature") == F.col("y.signature")) & differ & (
+            (F.col("x.centre") != F.col("y.centre")) | (most_inside >= needed)))
+        .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(F.least("x.fewest", "y.fewest")).alias("fewest"))
+        .where("shared >= fewest").select("a", "b"))
+    # Around one centre, other similar pairs have in common some of what the centre lacks.
+    new = members.select("node", "size", "centre", "component", "inside", F.explode("new").alias("element"))
+    by_element = (
+        new.alias("x").join(new.alias("y"), (F.col("x.centre") == F.col("y.centre"))
+                            & (F.col("x.element") == F.col("y.element")) & differ & (most_inside < needed))
+        .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(needed - most_inside).alias("fewest"))
+        .where("shared >= fewest").select("a", "b"))
+    pairs = by_signature.union(by_element).distinct()
+    links = links.union(materialize(_compared(pairs, sets, percent).where("linked").select("a", "b"), "linked"))
 
     grouped = sketches.join(components(links), "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
