@@ -18,7 +18,7 @@ keeps passages that many texts quote from pairing all of them. Every candidate
 pair is verified on the full sets.
 
 Sets that meet under a signature are not paired off. Each is compared with a
-centre, the set that shares most signatures overall, which settles most of a
+centre, the set whose signatures are the most widely shared, which settles most of a
 large group of near copies. Two sets that are still apart can only be similar
 if they have enough in common inside the centre, or share elements that the
 centre lacks, and only such pairs are compared.
@@ -220,14 +220,16 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
 
     # Equal sets are one node. Only signatures that different nodes share matter.
     given = sketches.select("node", F.explode("signatures").alias("signature"))
-    shared = (given.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low <> high").select("signature"))
-    given = materialize(given.join(shared, "signature", "left_semi").distinct(), "shared-signatures")
+    shared = (given.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                             F.count("*").alias("holders"))
+              .where("low <> high").select("signature", "holders"))
+    given = materialize(given.join(shared, "signature").distinct(), "shared-signatures")
     sets = sketches.groupBy("node").agg(F.first("fewest").alias("fewest"), F.first("n_shingles").alias("size"),
                                         F.min("row_key").alias("row_key"))
-    support = materialize(given.groupBy("node").agg(F.count("*").alias("support")).join(sets, "node")
+    support = materialize(given.groupBy("node").agg(F.count("*").alias("support"), F.sum("holders").alias("weight"))
+                          .join(sets, "node")
                           .where("support >= fewest"), "support")
-    given = materialize(given.join(support.select("node", "support"), "node"), "candidates")
+    given = materialize(given.select("node", "signature").join(support.select("node", "weight"), "node"), "candidates")
 
     rows = key_table(support.select("node", "row_key"))
     sets = materialize(with_text_columns(
@@ -237,7 +239,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
                                 np.searchsorted(found[1], np.arange(len(texts) + 1)))]), "sets")
 
     # Every set is compared with the centre it shares most signatures with.
-    centres = given.groupBy("signature").agg(F.max(F.struct("support", "node"))["node"].alias("centre"))
+    centres = given.groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
     stars = (given.join(centres, "signature").groupBy("node", "centre").agg(F.count("*").alias("shared"))
              .groupBy("node").agg(F.max(F.struct("shared", "centre"))["centre"].alias("centre")))
     stars = materialize(stars, "stars")
