@@ -100,7 +100,8 @@ def main(argv: list[str] | None = None) -> None:
         row = relational.relational_load_job(spark, args.url, args.table, args.min_age,
                                              args.max_id, args.slices, args.lower,
                                              args.upper).first()
-        print(row.name if row else "no employee selected")
+        name = "NULL" if row and row.name is None else row and row.name
+        print(name if row else "no employee selected")
         return
 
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}

@@ -68,49 +68,57 @@ def _upsert(table: str) -> Callable[[DataFrame, int], None]:
 
 # -- per-interval counts -------------------------------------------------------------------
 
+def _start_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], output_dir: str,
+                  name: str, trigger: dict | None) -> StreamingQuery:
+    """Count each trigger's rows on their own; readers add the parts up.
+
+    No state is kept and no watermark closes an interval, so rows of files
+    that arrive late or out of order are counted like all others.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(count(batch), f"{output_dir}/counts", batch_id)
+
+    return _start(stream.writeStream.foreachBatch(write), output_dir, name, trigger)
+
+
 def start_event_counts(events: Streams, output_dir: str, length: int = 2,
-                       watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Raw events per arrival interval; intervals without events get no row."""
-    per = counts.count_per_batch(watermarked(events, "arrival_ts", watermark), length,
-                                 fill_gaps=False)
-    writer = per.writeStream.outputMode("update").foreachBatch(_upsert(f"{output_dir}/counts"))
-    return _start(writer, output_dir, "event_counts", trigger)
+    return _start_counts(_merged(events), lambda batch: counts.count_per_batch(batch, length, fill_gaps=False),
+                         output_dir, "event_counts", trigger)
 
 
 def read_event_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     parts = sinks.read_batches(spark, f"{output_dir}/counts",
                                _schema(f"{_COUNT_SCHEMA}, events bigint"))
-    return sinks.latest(parts, ["batch_start"])
+    return sinks.summed(parts, ["batch_start", "batch_end"], "events")
 
 
 def start_get_counts(events: Streams, output_dir: str, length: int = 10,
-                     watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None) -> StreamingQuery:
     """GET requests per interval holding parsed requests (0 when none was a GET)."""
-    requests = watermarked(events, "arrival_ts", watermark,
-                           lambda s: parse.parse_access_log(s, keep=["arrival_ts"]))
-    per = counts.get_count_per_batch(requests, length, fill_gaps=False)
-    writer = per.writeStream.outputMode("update").foreachBatch(_upsert(f"{output_dir}/counts"))
-    return _start(writer, output_dir, "get_counts", trigger)
+    requests = parse.parse_access_log(_merged(events), keep=["arrival_ts"])
+    return _start_counts(requests, lambda batch: counts.get_count_per_batch(batch, length, fill_gaps=False),
+                         output_dir, "get_counts", trigger)
 
 
 def read_get_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     parts = sinks.read_batches(spark, f"{output_dir}/counts",
                                _schema(f"{_COUNT_SCHEMA}, get_requests bigint"))
-    return sinks.latest(parts, ["batch_start"])
+    return sinks.summed(parts, ["batch_start", "batch_end"], "get_requests")
 
 
 def start_word_counts(lines: Streams, output_dir: str, length: int = 2,
-                      watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
-    """Token counts per arrival interval of a text stream, upserted every trigger."""
-    per = text.word_count_per_batch(watermarked(lines, "arrival_ts", watermark), length)
-    writer = per.writeStream.outputMode("update").foreachBatch(_upsert(f"{output_dir}/counts"))
-    return _start(writer, output_dir, "word_counts", trigger)
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Token counts per arrival interval of a text stream."""
+    return _start_counts(_merged(lines), lambda batch: text.word_count_per_batch(batch, length),
+                         output_dir, "word_counts", trigger)
 
 
 def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     parts = sinks.read_batches(spark, f"{output_dir}/counts",
                                _schema(f"{_COUNT_SCHEMA}, word string, count bigint"))
-    return sinks.latest(parts, ["batch_start", "word"])
+    return sinks.summed(parts, ["batch_start", "batch_end", "word"], "count")
 
 
 # -- running totals ------------------------------------------------------------------------

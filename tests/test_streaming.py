@@ -12,7 +12,7 @@ from logtide.operators import counts
 from logtide.operators.parse import parse_access_log
 from logtide.plans import log_queries, stream_queries, text_queries
 from logtide.sources import streams
-from logtide.sources.tables import LOG_EVENTS_SCHEMA, read_table
+from logtide.sources.tables import LOG_EVENTS_SCHEMA, read_table, stream_table
 from logtide.streaming import jobs
 from tests.compare import diff, spark_rows
 
@@ -150,13 +150,11 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch, landing):
     assert requests.filter(F.col("method") == "BUDGET").count() > 0
 
 
-def test_slow_feed_is_not_dropped_by_fast_feed_watermark(spark, scratch, landing):
-    # Feed a rolls twelve files, feed b two: with one file per feed per trigger,
-    # a single watermark over the union would run ahead of b and drop its rows.
+def test_slow_feed_is_counted_beside_a_fast_one(spark, scratch, landing):
+    # Feed a rolls twelve files, feed b two, with one file per feed per trigger.
     root, df = landing
     out = tempfile.mkdtemp(prefix="counts-", dir=scratch)
-    query = jobs.start_event_counts(streams.feed_event_streams(spark, root, ["a", "b"], 1), out,
-                                    watermark="1 minute")
+    query = jobs.start_event_counts(streams.feed_event_streams(spark, root, ["a", "b"], 1), out)
     jobs.run_to_end(query)
     got = jobs.read_event_counts(spark, out)
     assert got.agg(F.sum("events")).first()[0] == df.count()
@@ -262,3 +260,21 @@ def test_cli_ingest_drains_landing_folders(spark, scratch, landing, feeds_file):
     main(["ingest", "--landing", root, "--feeds", feeds, "--output", out, "--once"])
     got = jobs.read_ingested(spark, out).count() + jobs.read_quarantine(spark, out).count()
     assert got == df.count()
+
+
+def test_counts_take_files_that_arrive_newest_first(spark, scratch, sf0001):
+    """Six hours of arrivals a file, the newest file read first, one file a trigger."""
+    landing = tempfile.mkdtemp(prefix="newest-first-", dir=scratch)
+    events = read_table(spark, sf0001, "log_events")
+    for hour in (18, 12, 6, 0):
+        part = events.where(F.hour("arrival_ts").between(hour, hour + 5))
+        part.coalesce(1).write.mode("append").parquet(landing)
+    read = lambda: stream_table(spark, landing, "log_events", max_files_per_trigger=1)
+    out = tempfile.mkdtemp(prefix="late-", dir=scratch)
+    jobs.run_to_end(jobs.start_event_counts(read(), f"{out}/events"))
+    expected = counts.count_per_batch(events, 2, fill_gaps=False)
+    assert sorted(jobs.read_event_counts(spark, f"{out}/events").collect()) == sorted(expected.collect())
+    jobs.run_to_end(jobs.start_get_counts(read(), f"{out}/gets"))
+    requests = parse_access_log(events, keep=["arrival_ts"])
+    expected = counts.get_count_per_batch(requests, 10, fill_gaps=False)
+    assert sorted(jobs.read_get_counts(spark, f"{out}/gets").collect()) == sorted(expected.collect())
