@@ -21,17 +21,20 @@ Sets that meet under a signature are not paired off. Each is compared with a
 centre, the set whose signatures are the most widely shared, which settles most of a
 large group of near copies. Two sets that are still apart can only be similar
 if they have enough in common inside the centre, or share elements that the
-centre lacks, and only such pairs are compared.
+centre lacks. Each set also has a parity sketch: every element flips one of
+1024 bits. Two sketches never differ in more bits than their sets do in
+elements, so a pair whose sketches differ in too many is dropped for certain,
+and only what is left is compared on the full sets.
 """
 
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.graph import components
@@ -50,6 +53,8 @@ from logtide.session import materialize
 from logtide.sources.tables import read_table
 
 MAX_SEGMENTS = 64
+PARITY_WORDS = 16
+_FOLDED_WORDS = 4
 _TRIES = 8
 
 
@@ -165,6 +170,24 @@ def _shingles(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[one], text_of[one]
 
 
+def _whole_sets(n: int):
+    def compute(texts: Texts, _rows: pa.RecordBatch) -> list:
+        elements, set_of = _shingles(texts, n)
+        bit = (mix(elements + np.uint64(99)) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+        parity = np.zeros(len(texts) * PARITY_WORDS, dtype=np.uint64)
+        np.bitwise_xor.at(parity, set_of * PARITY_WORDS + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+        return [lists(elements.view(np.int64), np.searchsorted(set_of, np.arange(len(texts) + 1))),
+                lists(parity.view(np.int64), np.arange(len(texts) + 1) * PARITY_WORDS)]
+
+    return compute
+
+
+def _close(words: int, percent: int) -> Column:
+    """Whether the parity sketches of x and y differ in no more bits than similar sets may in elements."""
+    bits = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(words))
+    return bits * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+
+
 def _sketch(n: int, percent: int):
     def compute(texts: Texts, _rows: pa.RecordBatch) -> list:
         elements, set_of = _shingles(texts, n)
@@ -234,9 +257,8 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
     rows = key_table(support.select("node", "row_key"))
     sets = materialize(with_text_columns(
         keyed.join(rows, "row_key").dropDuplicates(["node"]), "text", ["node"],
-        [pa.field("shingles", pa.list_(pa.int64()))],
-        lambda texts, _: [lists((found := _shingles(texts, shingle))[0].view(np.int64),
-                                np.searchsorted(found[1], np.arange(len(texts) + 1)))]), "sets")
+        [pa.field("shingles", pa.list_(pa.int64())), pa.field("parity", pa.list_(pa.int64()))],
+        _whole_sets(shingle)), "sets")
 
     # Every set is compared with the centre it shares most signatures with.
     centres = given.groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
@@ -256,7 +278,10 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
         .join(parts, "node", "left")
         .select("node", "fewest", "size", "centre", "new", F.coalesce("component", "node").alias("component"),
                 (F.col("size") - F.coalesce(F.size("new"), F.lit(0))).alias("inside")), "members")
-    narrow = members.drop("new")
+    # Bits of a sketch laid over each other make a shorter one.
+    folded = F.array(*(reduce(Column.bitwiseXOR, [F.col("parity")[i] for i in range(k, PARITY_WORDS, _FOLDED_WORDS)])
+                       for k in range(_FOLDED_WORDS)))
+    narrow = members.drop("new").join(sets.select("node", folded.alias("parity")), "node")
     given = given.select("node", "signature").join(narrow, "node")
     apart = (given.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("signature"))
@@ -267,7 +292,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
     pair = [F.col("x.node").alias("a"), F.col("y.node").alias("b")]
     by_signature = (
         given.alias("x").join(given.alias("y"), (F.col("x.signature") == F.col("y.signature")) & differ & (
-            (F.col("x.centre") != F.col("y.centre")) | (most_inside >= needed)))
+            (F.col("x.centre") != F.col("y.centre")) | (most_inside >= needed)) & _close(_FOLDED_WORDS, percent))
         .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(F.least("x.fewest", "y.fewest")).alias("fewest"))
         .where("shared >= fewest").select("a", "b"))
     # Around one centre, other similar pairs have in common some of what the centre lacks.
@@ -277,7 +302,12 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
                             & (F.col("x.element") == F.col("y.element")) & differ & (most_inside < needed))
         .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(needed - most_inside).alias("fewest"))
         .where("shared >= fewest").select("a", "b"))
+    sketched = support.select("node", "size").join(sets.select("node", "parity"), "node")
     pairs = by_signature.union(by_element).distinct()
+    pairs = materialize(
+        pairs.join(sketched.alias("x"), F.col("a") == F.col("x.node"))
+        .join(sketched.alias("y"), F.col("b") == F.col("y.node"))
+        .where(_close(PARITY_WORDS, percent)).select("a", "b"), "close-pairs")
     links = links.union(materialize(_compared(pairs, sets, percent).where("linked").select("a", "b"), "linked"))
 
     grouped = sketches.join(components(links), "node", "left").withColumn(
