@@ -65,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--batch-seconds", type=int, default=2)
         if name == "archive":
             job.add_argument("--archive-root", required=True)
+        if name in ("ingest", "totals"):
+            job.add_argument("--checkpoint", help="checkpoint folder, if not under --output")
 
     for job in sub.choices.values():
         if job.prog.split()[-1] in ("word-count", "log-load", "ingest", "archive", "totals",
@@ -119,12 +121,12 @@ def main(argv: list[str] | None = None) -> None:
         if args.job == "log-load":
             queries = jobs.start_log_load(events, args.output, args.batch_seconds, trigger)
         elif args.job == "ingest":
-            queries = jobs.start_ingest(events, args.output, trigger)
+            queries = jobs.start_ingest(events, args.output, trigger, args.checkpoint)
         elif args.job == "archive":
             roll_dirs = {r.source: r.roll_dir for r in feeds.select("source", "roll_dir").collect()}
             queries = jobs.start_archive(events, args.archive_root, roll_dirs, args.output, trigger)
         elif args.job == "totals":
-            queries = jobs.start_method_totals(events, args.output, trigger)
+            queries = jobs.start_method_totals(events, args.output, trigger, args.checkpoint)
         else:
             queries = jobs.start_analytics(events, args.output, trigger=trigger)
     jobs.run_to_end(queries)

@@ -16,13 +16,19 @@ def decode_text(body: Column | str, charset: str = "UTF-8") -> Column:
     For UTF-8 every invalid byte sequence becomes U+FFFD, one per maximal
     subpart (the Unicode recommended practice): ``61 FF 62`` gives
     ``a\\ufffdb`` and ``ED A0 80`` three replacement characters. Valid text is
-    kept as is, NUL and a final carriage return included. Other charsets go
-    through ``decode``.
+    kept as is, NUL and a final carriage return included. In US-ASCII every
+    byte above 7F becomes U+FFFD; in ISO-8859-1 all bytes are characters.
+    Other charsets are refused, as bad bytes would fail the job.
     """
     c = _col(body)
-    if charset.upper().replace("-", "").replace("_", "") == "UTF8":
+    name = charset.upper().replace("-", "").replace("_", "")
+    if name == "UTF8":
         return F.make_valid_utf8(c.cast("string"))
-    return F.decode(c, charset)
+    if name == "ISO88591":
+        return F.decode(c, "ISO-8859-1")
+    if name in ("USASCII", "ASCII"):
+        return F.regexp_replace(F.decode(c, "ISO-8859-1"), "[^\\x00-\\x7F]", "\ufffd")
+    raise ValueError(f"cannot decode {charset}: use UTF-8, US-ASCII or ISO-8859-1")
 
 
 def strip_final_cr(line: Column | str) -> Column:

@@ -40,6 +40,12 @@ def line_count_job(spark: SparkSession, folder: str, catalogue: DataFrame | None
                              F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
 
 
+def _read_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
+    # A declared schema, as there is nothing to infer one from when every file was empty.
+    return spark.read.schema("path string, line string, event_ts timestamp, respcode string,"
+                             " outcome string").parquet(f"{output_dir}/lines")
+
+
 def access_log_backfill_job(spark: SparkSession, folder: str, output_dir: str,
                             length: int = 40, slide: int = 20) -> DataFrame:
     """Response codes per sliding window of the log's own time, from archived files.
@@ -59,14 +65,14 @@ def access_log_backfill_job(spark: SparkSession, folder: str, output_dir: str,
                    F.when(~F.col("parsed"), F.col("line")).alias("line"),
                    event_time("date").alias("event_ts"), "respcode")
            .write.mode("overwrite").partitionBy("outcome").parquet(f"{output_dir}/lines"))
-    written = spark.read.parquet(f"{output_dir}/lines")
+    written = _read_outcomes(spark, output_dir)
     requests = written.filter((F.col("outcome") == "request") & F.col("event_ts").isNotNull())
     counts = status_counts_window(requests, length, slide, ts="event_ts")
     counts.write.mode("overwrite").parquet(f"{output_dir}/status_counts")
-    return spark.read.parquet(f"{output_dir}/status_counts")
+    return spark.read.schema(counts.schema).parquet(f"{output_dir}/status_counts")
 
 
 def backfill_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines a backfill could not parse, with the file they came from."""
-    return (spark.read.parquet(f"{output_dir}/lines").filter(F.col("outcome") == "rejected")
+    return (_read_outcomes(spark, output_dir).filter(F.col("outcome") == "rejected")
                  .select("path", "line"))

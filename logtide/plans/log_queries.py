@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import counts, parse, windows
+from logtide.session import materialize
 from logtide.sources.tables import read_table
 
 
@@ -46,8 +47,12 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events whose line does not follow the grammar, with the decoded text."""
-    return parse.reject_malformed_lines(_events(spark, data_dir))
+    """Events whose line does not follow the grammar, with the decoded text.
+
+    They are written to a quarantine table in the shared folder, which is
+    returned as read back.
+    """
+    return materialize(parse.reject_malformed_lines(_events(spark, data_dir)), "quarantine")
 
 
 def parse_access_log_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +156,15 @@ def client_hits_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 
 
 def bytes_served_per_batch(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
-    """Response bytes per 10 s arrival interval and feed; sizes of '-' count as none."""
+    """Response bytes per 10 s arrival interval and feed; sizes of '-' count as none.
+
+    A sum beyond 64 bits, which only damaged sizes reach, is null.
+    """
     requests = parse.with_typed_columns(_requests(spark, data_dir, ["source", "arrival_ts"]))
     return (requests.groupBy(windows.batch_window(length).alias("w"), "source")
                     .agg(F.count(F.lit(1)).alias("requests"),
-                         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+                         F.when(F.count("size_bytes") == 0, F.lit(0).cast("bigint"))
+                          .otherwise(F.try_sum("size_bytes")).alias("bytes"))
                     .select(F.col("w.start").alias("batch_start"), F.col("w.end").alias("batch_end"),
                             "source", "requests", "bytes"))
 

@@ -2,7 +2,8 @@
 
 Every job takes a streaming DataFrame (so sources stay interchangeable), an
 output folder and a trigger; it writes through a checkpoint under
-``<output>/checkpoints`` and returns the started query. A matching ``read_*``
+``<output>/checkpoints`` (ingest and totals also take another folder for it)
+and returns the started query. A matching ``read_*``
 function returns the job's current result from its output tables.
 
 Time is the arrival time carried in the rows, so results do not depend on
@@ -35,8 +36,9 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def _start(writer, output_dir: str, name: str, trigger: dict | None) -> StreamingQuery:
-    return (writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
+def _start(writer, output_dir: str, name: str, trigger: dict | None,
+           checkpoint_dir: str | None = None) -> StreamingQuery:
+    return (writer.option("checkpointLocation", checkpoint_dir or f"{output_dir}/checkpoints/{name}")
                   .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
@@ -123,23 +125,25 @@ def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # -- running totals ------------------------------------------------------------------------
 
-def start_method_totals(events: Streams, output_dir: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+def start_method_totals(events: Streams, output_dir: str, trigger: dict | None = None,
+                        checkpoint_dir: str | None = None) -> StreamingQuery:
     """Requests per method since the first run of this checkpoint.
 
     The totals live in the checkpoint's state store, so a restart resumes
-    them; ``complete`` mode emits every method each trigger and the whole
-    table is upserted by batch.
+    them and a new checkpoint starts from zero. Every trigger replaces the
+    ``totals`` table, which holds one row per method.
     """
+    def replace(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_dir}/totals")
+
     requests = parse.parse_access_log(_merged(events), keep=[])
     totals = requests.groupBy("method").agg(F.count(F.lit(1)).alias("total"))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_upsert(f"{output_dir}/totals"))
-    return _start(writer, output_dir, "method_totals", trigger)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
+    return _start(writer, output_dir, "method_totals", trigger, checkpoint_dir)
 
 
 def read_method_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    parts = sinks.read_batches(spark, f"{output_dir}/totals", _schema("method string, total bigint"))
-    return sinks.latest_batch(parts)
+    return spark.read.schema("method string, total bigint").parquet(f"{output_dir}/totals")
 
 
 # -- merged feeds: counts and decoded lines per batch --------------------------------------
@@ -187,7 +191,8 @@ _REQUEST_SCHEMA = ("event_id bigint, source string, arrival_ts timestamp, ip str
 _QUARANTINE_SCHEMA = "event_id bigint, source string, arrival_ts timestamp, line string"
 
 
-def start_ingest(events: Streams, output_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_ingest(events: Streams, output_dir: str, trigger: dict | None = None,
+                 checkpoint_dir: str | None = None) -> StreamingQuery:
     """Parsed, typed requests to ``requests`` and unparsable lines to ``quarantine``.
 
     Each trigger's bodies are decoded and matched once (one regex pass tags
@@ -203,7 +208,8 @@ def start_ingest(events: Streams, output_dir: str, trigger: dict | None = None)
         sinks.write_batch(rejected, f"{output_dir}/quarantine", batch_id)
         tagged.unpersist()
 
-    return _start(_merged(events).writeStream.foreachBatch(write), output_dir, "ingest", trigger)
+    return _start(_merged(events).writeStream.foreachBatch(write), output_dir, "ingest", trigger,
+                  checkpoint_dir)
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -218,22 +224,31 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # -- archive: raw lines as rolling text files per feed -------------------------------------
 
+def archive_folder(archive_root: str, roll_dir: str, source: str) -> str:
+    """Where the lines of one feed are archived."""
+    return f"{archive_root.rstrip('/')}{roll_dir}/source={source}"
+
+
 def start_archive(events: Streams, archive_root: str, roll_dirs: dict[str, str],
                   checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Every raw line, decoded and without a final CR, appended as text files per feed.
 
-    Each trigger starts new files (``<archive_root><roll_dir>/batch_id=<id>``);
-    a replayed trigger rewrites only its own folder, so no line is archived
-    twice. ``roll_dirs`` maps feed names to their archive folders.
+    Each trigger starts new files in a folder of its own for every feed (see
+    ``archive_folder``); a replayed trigger rewrites only that folder, so no
+    line is archived twice. ``roll_dirs`` maps feed names to their archive
+    folders, which feeds may share. An event of any other feed fails the
+    trigger, as its lines would have no place to go.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        unknown = (batch.filter(F.col("source").isNull() | ~F.col("source").isin(*roll_dirs))
+                        .select("source").first())
+        if unknown:
+            raise ValueError(f"no archive folder is registered for feed {unknown.source!r}")
         lines = batch.select("source", strip_final_cr(decode_text("body")).alias("line"))
-        lines = lines.persist()
         for source, roll_dir in sorted(roll_dirs.items()):
             (lines.filter(F.col("source") == source).select("line")
                   .write.mode("overwrite").option("lineSep", "\n")
-                  .text(f"{archive_root.rstrip('/')}{roll_dir}/batch_id={batch_id}"))
-        lines.unpersist()
+                  .text(f"{archive_folder(archive_root, roll_dir, source)}/batch_id={batch_id}"))
 
     return _start(_merged(events).writeStream.foreachBatch(write), checkpoint_dir, "archive",
                   trigger)
@@ -243,7 +258,7 @@ def read_archive(spark: SparkSession, archive_root: str, roll_dirs: dict[str, st
     """The archived lines per feed (``source``, ``line``)."""
     parts = []
     for source, roll_dir in sorted(roll_dirs.items()):
-        folder = f"{archive_root.rstrip('/')}{roll_dir}"
+        folder = archive_folder(archive_root, roll_dir, source)
         try:
             lines = spark.read.option("lineSep", "\n").text(folder)
         except Exception as err:
@@ -373,9 +388,9 @@ def start_analytics(events: Streams, output_dir: str, length: int = 10, window_l
                           f"{output_dir}/report_parts", batch_id)
         tagged.unpersist()
         if on_preview is not None or preview_rows:
-            parts = sinks.read_batches(batch.sparkSession, f"{output_dir}/report_parts",
-                                       _schema(_REPORT_SCHEMA))
-            rows = sinks.bounded_preview(parts.filter(F.col("batch_id") == batch_id), preview_rows)
+            part = batch.sparkSession.read.schema(_REPORT_SCHEMA).parquet(
+                f"{output_dir}/report_parts/batch_id={batch_id}")
+            rows = sinks.bounded_preview(part, preview_rows)
             (on_preview or _print_preview)(batch_id, rows)
 
     reports = _start(_merged(events).writeStream.foreachBatch(write), output_dir, "reports",

@@ -1,5 +1,6 @@
 """Column expressions: decoding, tokenizing and the access-log grammar."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -78,3 +79,11 @@ def test_typed_columns(spark):
                      size_in_bytes("size").alias("b")).collect()
     assert [r.t for r in rows] == [1704096004000000, None, None, 1772425800000000]
     assert [r.b for r in rows] == [120, None, None, 7]
+
+
+def test_bad_bytes_never_fail_in_any_accepted_charset(spark):
+    df = spark.createDataFrame([(bytearray(b"a\xffb\x00"),)], "b binary")
+    got = df.select(decode_text("b", "US-ASCII"), decode_text("b", "ISO-8859-1")).first()
+    assert tuple(got) == ("a�b\x00", "aÿb\x00")
+    with pytest.raises(ValueError, match="UTF-16"):
+        decode_text("b", "UTF-16")

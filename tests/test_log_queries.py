@@ -1,8 +1,12 @@
 """Log queries against their DuckDB statements, on regular and odd tables."""
 
+import datetime as dt
+import tempfile
+
 import pytest
 
 from logtide.plans import log_queries, log_queries_sql
+from logtide.sources.tables import LOG_EVENTS_SCHEMA
 from tests.compare import diff, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = {
@@ -103,3 +107,15 @@ def test_window_offset_parameter(spark, sf0001):
     assert spark_rows(zero) == spark_rows(log_queries.status_counts_window(spark, sf0001))
     with pytest.raises(ValueError):
         log_queries.status_counts_window_offset(spark, sf0001, offset=25)
+
+
+def test_bytes_served_survives_sizes_beyond_64_bits(spark, scratch):
+    # Made-up requests: two damaged sizes whose sum overflows, one normal size and one without.
+    folder = tempfile.mkdtemp(prefix="huge-sizes-", dir=scratch)
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    line = '10.0.0.1 - - [02/Mar/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 {}'
+    sizes = [("a", 9_000_000_000_000_000_000), ("a", 9_000_000_000_000_000_000), ("b", 7), ("c", "-")]
+    rows = [(i, source, at, line.format(size).encode()) for i, (source, size) in enumerate(sizes)]
+    spark.createDataFrame(rows, LOG_EVENTS_SCHEMA).write.parquet(f"{folder}/log_events.parquet")
+    got = {r.source: (r.requests, r.bytes) for r in log_queries.bytes_served_per_batch(spark, folder).collect()}
+    assert got == {"a": (2, None), "b": (1, 7), "c": (1, 0)}

@@ -5,6 +5,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_text, strip_final_cr
@@ -278,3 +279,33 @@ def test_counts_take_files_that_arrive_newest_first(spark, scratch, sf0001):
     requests = parse_access_log(events, keep=["arrival_ts"])
     expected = counts.get_count_per_batch(requests, 10, fill_gaps=False)
     assert sorted(jobs.read_get_counts(spark, f"{out}/gets").collect()) == sorted(expected.collect())
+
+
+def test_feeds_may_share_an_archive_folder(spark, scratch, landing):
+    root, df = landing
+    archive = tempfile.mkdtemp(prefix="shared-archive-", dir=scratch)
+    events = streams.feed_event_streams(spark, root, ["a", "b"], 4)
+    roll_dirs = {"a": "/raw", "b": "/raw"}
+    jobs.run_to_end(jobs.start_archive(events, archive, roll_dirs, f"{archive}-state"))
+    _same(jobs.read_archive(spark, archive, roll_dirs),
+          df.select("source", strip_final_cr(decode_text("body")).alias("line")))
+
+
+def test_archive_fails_on_an_unregistered_feed(spark, scratch, landing):
+    root, _ = landing
+    archive = tempfile.mkdtemp(prefix="unknown-feed-", dir=scratch)
+    events = streams.feed_event_streams(spark, root, ["a", "b"], 4)
+    with pytest.raises(StreamingQueryException, match="no archive folder is registered for feed 'b'"):
+        jobs.run_to_end(jobs.start_archive(events, archive, {"a": "/a"}, f"{archive}-state"))
+
+
+def test_totals_keep_one_row_per_method_and_start_anew_with_their_checkpoint(spark, scratch, landing):
+    root, df = landing
+    out = tempfile.mkdtemp(prefix="new-totals-", dir=scratch)
+    jobs.run_to_end(jobs.start_method_totals(streams.feed_event_streams(spark, root, ["a", "b"], 4), out))
+    stored = spark.read.parquet(f"{out}/totals")
+    assert stored.count() == stored.select("method").distinct().count()
+    jobs.run_to_end(jobs.start_method_totals(streams.feed_event_streams(spark, root, ["b"], None), out,
+                                             checkpoint_dir=f"{out}/second"))
+    requests = parse_access_log(df.where("source = 'b'"), keep=[])
+    _same(jobs.read_method_totals(spark, out), requests.groupBy("method").agg(F.count("*")))
