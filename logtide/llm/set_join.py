@@ -46,6 +46,7 @@ from logtide.llm.text_arrays import (
     Texts,
     keys_within,
     lists,
+    map_in_small_batches,
     mix,
     with_text_columns,
 )
@@ -221,8 +222,9 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 [*batch.select(["a", "b"]).columns, pa.array(linked, type=pa.bool_()),
                  pa.array(new, type=pa.list_(pa.int64()))], names=["a", "b", "linked", "new"])
 
-    return (pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(compare, "a long, b long, linked boolean, new array<long>"))
+    return map_in_small_batches(
+        pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right"),
+        compare, "a long, b long, linked boolean, new array<long>")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str = "doc_id",

@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1_000_000
+BATCH_BYTES = "8m"
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
@@ -139,6 +141,17 @@ def _text_blocks(column: pa.Array, block_bytes: int) -> Iterator[tuple[int, Text
         at = to
 
 
+def map_in_small_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow``, with at most ``BATCH_BYTES`` handed over at a time (or one row, if longer).
+
+    Spark's usual 64 MB are held several times over, in the JVM and in
+    Python, by every running task. The limit is set on the session, as Spark
+    reads it only when the query starts.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(run, schema)
+
+
 def with_text_columns(df: DataFrame, text: str, keep: list[str], fields: list[pa.Field],
                       compute: Callable[..., list], use: tuple[str, ...] = (),
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -167,7 +180,7 @@ def with_text_columns(df: DataFrame, text: str, keep: list[str], fields: list[pa
     schema = df.select(*keep).schema
     for field in from_arrow_schema(new):
         schema = schema.add(field)
-    return source.mapInArrow(run, schema)
+    return map_in_small_batches(source, run, schema)
 
 
 def keys_within(text_of: np.ndarray, hashes: np.ndarray) -> np.ndarray:
