@@ -4,6 +4,13 @@ Batch jobs:
     line-count      lines per stored text file (blank lines included)
     backfill        response codes per sliding window of the log's own time
     relational-load employees read over JDBC in slices, filtered in the database
+    traffic         requests, visitors, bytes and errors per hour and feed
+    referring-sites which sites send visitors to which pages
+    feed-audit      events, copies, bad lines and the longest silence per feed
+    trending-words  words that rose most in each hour; counts the lines that are
+                    new since the last run, then stops
+    visits          each client's requests grouped into visits; stores the
+                    requests that are new since the last run, then stops
 Streaming jobs (``--once`` drains what is there and stops, else runs on):
     word-count      token counts per arrival interval of a text-line stream
                     (stored lines, or live lines from a TCP socket)
@@ -49,6 +56,27 @@ def _parser() -> argparse.ArgumentParser:
     relational.add_argument("--upper", type=int, default=30)
     relational.add_argument("--slices", type=int, default=3)
 
+    for name in ("traffic", "referring-sites", "feed-audit"):
+        report = sub.add_parser(name)
+        report.add_argument("--events", required=True, help="log_events Parquet files")
+        if name == "feed-audit":
+            report.add_argument("--feeds", required=True)
+        report.add_argument("--output", required=True, help="new folder for the report")
+
+    visits = sub.add_parser("visits")
+    visits.add_argument("--events", required=True, help="folder of log_events Parquet files")
+    visits.add_argument("--output", required=True, help="folder that keeps the parsed requests")
+    visits.add_argument("--report", required=True, help="new folder for the report")
+    visits.add_argument("--checkpoint", help="checkpoint folder, if not under --output")
+    visits.add_argument("--gap", type=int, default=1800, help="seconds without a request that end a visit")
+
+    trends = sub.add_parser("trending-words")
+    trends.add_argument("--lines", required=True, help="folder of text_lines Parquet files")
+    trends.add_argument("--output", required=True, help="folder that keeps the hourly counts")
+    trends.add_argument("--report", required=True, help="new folder for the report")
+    trends.add_argument("--checkpoint", help="checkpoint folder, if not under --output")
+    trends.add_argument("--top", type=int, default=10, help="words per hour")
+
     words = sub.add_parser("word-count")
     source = words.add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", help="folder of text_lines Parquet files (replayable)")
@@ -80,7 +108,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
 
-    from logtide.plans import file_jobs, relational
+    from logtide.operators import reports
+    from logtide.plans import file_jobs, relational, report_jobs
     from logtide.session import build_session
     from logtide.sources import streams
     from logtide.sources.tables import read_table_file, stream_table
@@ -106,6 +135,25 @@ def main(argv: list[str] | None = None) -> None:
         print(name if row else "no employee selected")
         return
 
+    if args.job in ("traffic", "referring-sites", "feed-audit"):
+        events = read_table_file(spark, args.events, "log_events")
+        if args.job == "traffic":
+            report = reports.traffic_report(events)
+        elif args.job == "referring-sites":
+            report = reports.referring_sites(events)
+        else:
+            report = reports.feed_delivery_audit(events, read_table_file(spark, args.feeds, "feeds"))
+        report.write.parquet(args.output)
+        return
+    if args.job == "visits":
+        report_jobs.write_visits(stream_table(spark, args.events, "log_events"), args.output,
+                                 args.report, args.gap, args.checkpoint)
+        return
+    if args.job == "trending-words":
+        report_jobs.write_trending_words(stream_table(spark, args.lines, "text_lines"), args.output,
+                                         args.report, args.top, args.checkpoint)
+        return
+
     trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
     if args.job == "word-count":
         if args.socket:

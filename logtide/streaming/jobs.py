@@ -2,7 +2,7 @@
 
 Every job takes a streaming DataFrame (so sources stay interchangeable), an
 output folder and a trigger; it writes through a checkpoint under
-``<output>/checkpoints`` (ingest and totals also take another folder for it)
+``<output>/checkpoints`` (most jobs also take another folder for it)
 and returns the started query. A matching ``read_*``
 function returns the job's current result from its output tables.
 
@@ -71,7 +71,7 @@ def _upsert(table: str) -> Callable[[DataFrame, int], None]:
 # -- per-interval counts -------------------------------------------------------------------
 
 def _start_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], output_dir: str,
-                  name: str, trigger: dict | None) -> StreamingQuery:
+                  name: str, trigger: dict | None, checkpoint_dir: str | None) -> StreamingQuery:
     """Count each trigger's rows on their own; readers add the parts up.
 
     No state is kept and no watermark closes an interval, so rows of files
@@ -80,14 +80,15 @@ def _start_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], ou
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(count(batch), f"{output_dir}/counts", batch_id)
 
-    return _start(stream.writeStream.foreachBatch(write), output_dir, name, trigger)
+    return _start(stream.writeStream.foreachBatch(write), output_dir, name, trigger, checkpoint_dir)
 
 
 def start_event_counts(events: Streams, output_dir: str, length: int = 2,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       checkpoint_dir: str | None = None) -> StreamingQuery:
     """Raw events per arrival interval; intervals without events get no row."""
     return _start_counts(_merged(events), lambda batch: counts.count_per_batch(batch, length, fill_gaps=False),
-                         output_dir, "event_counts", trigger)
+                         output_dir, "event_counts", trigger, checkpoint_dir)
 
 
 def read_event_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -97,11 +98,12 @@ def read_event_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_get_counts(events: Streams, output_dir: str, length: int = 10,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None,
+                     checkpoint_dir: str | None = None) -> StreamingQuery:
     """GET requests per interval holding parsed requests (0 when none was a GET)."""
     requests = parse.parse_access_log(_merged(events), keep=["arrival_ts"])
     return _start_counts(requests, lambda batch: counts.get_count_per_batch(batch, length, fill_gaps=False),
-                         output_dir, "get_counts", trigger)
+                         output_dir, "get_counts", trigger, checkpoint_dir)
 
 
 def read_get_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -111,10 +113,11 @@ def read_get_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_word_counts(lines: Streams, output_dir: str, length: int = 2,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None,
+                      checkpoint_dir: str | None = None) -> StreamingQuery:
     """Token counts per arrival interval of a text stream."""
     return _start_counts(_merged(lines), lambda batch: text.word_count_per_batch(batch, length),
-                         output_dir, "word_counts", trigger)
+                         output_dir, "word_counts", trigger, checkpoint_dir)
 
 
 def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -278,7 +281,8 @@ def read_archive(spark: SparkSession, archive_root: str, roll_dirs: dict[str, st
 
 def start_per_batch_transform(stream: Streams, transform: Callable[[DataFrame], DataFrame],
                               output_dir: str, name: str = "transformed",
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None,
+                              checkpoint_dir: str | None = None) -> StreamingQuery:
     """Apply a DataFrame -> DataFrame function to each trigger's rows alone.
 
     Unlike an aggregation on the stream, nothing carries over between
@@ -289,16 +293,31 @@ def start_per_batch_transform(stream: Streams, transform: Callable[[DataFrame],
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(transform(batch), f"{output_dir}/{name}", batch_id)
 
-    return _start(_merged(stream).writeStream.foreachBatch(write), output_dir, name, trigger)
+    return _start(_merged(stream).writeStream.foreachBatch(write), output_dir, name, trigger,
+                  checkpoint_dir)
+
+
+def start_method_counts(events: Streams, output_dir: str, trigger: dict | None = None,
+                        checkpoint_dir: str | None = None) -> StreamingQuery:
+    """Requests per method of each trigger's events, on their own."""
+    return start_per_batch_transform(
+        parse.parse_access_log(_merged(events)),
+        lambda batch: batch.groupBy("method").agg(F.count(F.lit(1)).alias("requests")),
+        output_dir, "method_counts", trigger, checkpoint_dir)
+
+
+def read_method_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    parts = sinks.read_batches(spark, f"{output_dir}/method_counts", _schema("method string, requests bigint"))
+    return parts.select(F.col("batch_id").alias("batch"), "method", "requests")
 
 
 # -- plain appends (file sink: exactly once through its own commit log) --------------------
 
-def start_append(stream: DataFrame, output_dir: str, name: str,
-                 trigger: dict | None = None) -> StreamingQuery:
+def start_append(stream: DataFrame, output_dir: str, name: str, trigger: dict | None = None,
+                 checkpoint_dir: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.format("parquet").outputMode("append").option(
         "path", f"{output_dir}/{name}")
-    return _start(writer, output_dir, name, trigger)
+    return _start(writer, output_dir, name, trigger, checkpoint_dir)
 
 
 def read_appended(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
