@@ -2,11 +2,13 @@
 
 Some lines recur across a site because they are navigation, legal notes or
 templates. Lines are hashed after folding case, digits and white space, and
-counted per site by the distinct texts that hold them. A line above the limit
-is boilerplate when the documents around it are mostly their own text; when
-its documents mostly consist of such lines, they are copies of each other,
-which is for duplicate removal to judge. A document that boilerplate makes up
-for the most part, with too few words of its own left, is rejected.
+counted per site by the distinct texts that hold them. Near copies of one text
+share its lines too, but which of them stays is for duplicate removal to judge,
+so they count as one text. For that, the texts that hold a line are compared
+with a few of their number by sketches of their word runs, and the line is
+boilerplate when more than the limit are left that are no near copies. A
+document that boilerplate makes up for the most part, with too few words of its
+own left, is rejected.
 
 Counts are combined before each shuffle and only line hashes travel, so a site
 with a third of all documents is no burden.
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.keys import key_table
@@ -26,6 +28,7 @@ from logtide.llm.text_arrays import (
     IS_SPACE,
     IS_WORD,
     LOWER,
+    LOWER_CODES,
     RunningHash,
     Texts,
     keys_within,
@@ -37,6 +40,9 @@ from logtide.sources.tables import read_table
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+#: Duplicate removal takes texts for near copies from 0.75 on. Sketches of long texts are off by 0.04 on average.
+NEAR_COPY = 0.7
+RUN_WORDS, SKETCH_RUNS, CENTRES = 5, 128, 3
 
 _IS_SYMBOL = np.isin(BYTES, list(b"#*$%&|<>"))
 _FOLDED_CODES = BYTE_CODES[np.where((BYTES >= 48) & (BYTES <= 57), 48, LOWER)]
@@ -67,6 +73,24 @@ def _repeat_words(texts: Texts, window: int) -> np.ndarray:
     return np.diff(covered[words.first])
 
 
+def _least_runs(texts: Texts) -> pa.Array:
+    """Per text, the smallest hashes of its word runs: all of them if it has no more than ``SKETCH_RUNS``."""
+    words = texts.words(IS_WORD)
+    starts = words.windows(RUN_WORDS)
+    runs = RunningHash(words.hashes(LOWER_CODES)).of(starts, starts + RUN_WORDS) >> np.uint64(33)
+    held = np.unique(words.text_of()[starts].astype(np.uint64) << np.uint64(32) | runs)
+    text_of = (held >> np.uint64(32)).astype(np.int64)
+    first = np.searchsorted(text_of, np.arange(len(texts) + 1))
+    least = np.arange(len(held)) - first[text_of] < SKETCH_RUNS
+    return lists(held[least].astype(np.uint32).view(np.int32), np.concatenate([[0], np.cumsum(least)])[first])
+
+
+def _similarity(x: Column, y: Column) -> Column:
+    """The Jaccard similarity of two sets of word runs by their smallest hashes; exact if these are all."""
+    either = F.slice(F.array_sort(F.array_union(x, y)), 1, SKETCH_RUNS)
+    return F.size(F.array_intersect(F.array_intersect(x, y), either)) / F.greatest(F.size(either), F.lit(1))
+
+
 def _measure(texts: Texts, _rows: pa.RecordBatch) -> list:
     in_word = IS_WORD[texts.data]
     starts, ends, first = texts.lines()
@@ -85,7 +109,7 @@ def _measure(texts: Texts, _rows: pa.RecordBatch) -> list:
     return [texts.words(IS_WORD).counts,
             texts.count(in_word & ((texts.data & 0xC0) != 0x80)), texts.count(_IS_SYMBOL[texts.data]),
             n_dup, _repeat_words(texts, 8),
-            lists(folded[lines].view(np.int64), offsets), lists(words_in[order], offsets)]
+            lists(folded[lines].view(np.int64), offsets), lists(words_in[order], offsets), _least_runs(texts)]
 
 
 def judge_documents(docs: DataFrame, max_documents: int = 10, keep: tuple[str, ...] = ("doc_id",),
@@ -96,37 +120,43 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, keep: tuple[str, .
     ``n_dup_lines``, ``n_repeat_words`` (words in 8-word runs found more than
     once in the text), ``base_failed`` (under 20 words, or over 30 % of them
     in such runs), ``boilerplate_words`` (in lines that more than
-    ``max_documents`` texts of the site hold, see above), ``kept``, and
+    ``max_documents`` texts of the site hold, near copies left out), ``kept``, and
     ``text_key``, which is equal for equal texts of a site.
 
     Null and empty texts have no words and fail. A null site is a site of its
     own. Repeated rows count as one document and get the same verdict.
     """
     fields = [*(pa.field(name, pa.int64()) for name in _COUNTS),
-              pa.field("lines", pa.list_(pa.int64())), pa.field("line_words", pa.list_(pa.int64()))]
+              pa.field("lines", pa.list_(pa.int64())), pa.field("line_words", pa.list_(pa.int64())),
+              pa.field("runs", pa.list_(pa.int32()))]
     keyed = docs.withColumns({"text_key": F.xxhash64(site, text), "__site": F.xxhash64(site)})
     measured = materialize(with_text_columns(keyed, text, [*keep, "text_key", "__site"], fields, _measure),
                            "line-statistics")
 
     # One row for each line of each different text; only lines above the limit go on.
     lines = (measured.where(F.size("lines") > 0)
-             .groupBy("__site", "text_key").agg(F.first("n_words").alias("n_words"),
+             .groupBy("__site", "text_key").agg(F.first("runs").alias("runs"),
                                                 F.first(F.arrays_zip("lines", "line_words")).alias("held"))
-             .select("__site", "text_key", "n_words", F.inline("held")))
+             .select("__site", "text_key", "runs", F.inline("held")))
     frequent = key_table(lines.groupBy("__site", "lines").count().where(F.col("count") > max_documents)
                          .select("__site", "lines"))
     common = materialize(lines.join(frequent, ["__site", "lines"]), "common-lines")
-    shares = common.groupBy("text_key").agg((F.sum("line_words") / F.first("n_words")).alias("common_share"))
-    boilerplate = key_table(common.join(shares, "text_key").groupBy("__site", "lines")
-                            .agg(F.avg("common_share").alias("common_share"))
-                            .where(F.col("common_share") < 0.5).select("__site", "lines"))
+    names = [f"centre{i}" for i in range(CENTRES)]
+    centres = common.groupBy("__site", "lines").agg(
+        *(F.min_by("runs", F.xxhash64("text_key", F.lit(name))).alias(name) for name in names))
+    # Written before it is counted, so that Spark can split the join at a line that very many texts hold.
+    apart = materialize(common.join(centres, ["__site", "lines"]).select(
+        "__site", "lines", *((_similarity(F.col("runs"), F.col(name)) < NEAR_COPY).alias(name) for name in names)),
+        "texts-apart")
+    others = apart.groupBy("__site", "lines").agg(*(F.count_if(name).alias(name) for name in names))
+    boilerplate = key_table(others.where(F.least(*names) >= max_documents).select("__site", "lines"))
     depleted = (common.join(boilerplate, ["__site", "lines"]).groupBy("text_key")
                 .agg(F.sum("line_words").alias("boilerplate_words")))
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
     few_left = (left < MIN_WORDS) & (2 * left < F.col("n_words"))
-    return (measured.drop("lines", "line_words", "__site").join(depleted, "text_key", "left")
+    return (measured.drop("lines", "line_words", "runs", "__site").join(depleted, "text_key", "left")
             .fillna(0, ["boilerplate_words"])
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~few_left))
 

@@ -52,6 +52,15 @@ def test_copies_of_a_document_are_not_boilerplate(spark):
     assert all(r["kept"] for r in judge_documents(documents(spark, near + exact)).collect())
 
 
+def test_a_site_of_template_pages_has_boilerplate(spark):
+    menu = prose(1, 60)
+    pages = [(i, f"{menu}\n{prose(i, 15)}", "a") for i in range(100, 200)]
+    copies = [(i, f"{prose(2, 60)}\n{prose(i, 2)}", "b") for i in range(200, 300)]
+    verdict = {r["doc_id"]: r for r in judge_documents(documents(spark, pages + copies)).collect()}
+    assert {(verdict[i]["boilerplate_words"], verdict[i]["kept"]) for i in range(100, 200)} == {(60, False)}
+    assert {(verdict[i]["boilerplate_words"], verdict[i]["kept"]) for i in range(200, 300)} == {(0, True)}
+
+
 def test_empty_table(spark):
     assert judge_documents(documents(spark, [])).collect() == []
     assert line_quality.remove_rejected(documents(spark, [])).collect() == []
