@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.llm.decontamination import remove_contaminated
-from logtide.llm.line_quality import remove_rejected
+from logtide.llm.line_quality import clean_documents
 from logtide.llm.mixing import mix_documents
 from logtide.llm.set_join import keep_one_of_each_group
 from logtide.llm.sharding import assign_shards
@@ -19,7 +19,7 @@ from logtide.sources.tables import read_table
 
 
 def quality_rules(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFrame:
-    return remove_rejected(docs)
+    return clean_documents(docs)
 
 
 def near_duplicates(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ so they count as one text. For that, the texts that hold a line are compared
 with a few of their number by sketches of their word runs, and the line is
 boilerplate when more than the limit are left that are no near copies. A
 document that boilerplate makes up for the most part, with too few words of its
-own left, is rejected.
+own left, is rejected; the others can be had without their boilerplate lines.
 
 Counts are combined before each shuffle and only line hashes travel, so a site
 with a third of all documents is no burden.
@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.keys import key_table
+from logtide.llm.keys import MAX_BROADCAST_KEYS, key_table
 from logtide.llm.text_arrays import (
     BYTE_CODES,
     BYTES,
@@ -126,6 +127,12 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, keep: tuple[str, .
     Null and empty texts have no words and fail. A null site is a site of its
     own. Repeated rows count as one document and get the same verdict.
     """
+    return _judge(docs, max_documents, keep, site, text)[0]
+
+
+def _judge(docs: DataFrame, max_documents: int = 10, keep: tuple[str, ...] = (), site: str = "source",
+           text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The verdicts, and ``text_key``, ``lines`` and ``line_words`` of the boilerplate in each different text."""
     fields = [*(pa.field(name, pa.int64()) for name in _COUNTS),
               pa.field("lines", pa.list_(pa.int64())), pa.field("line_words", pa.list_(pa.int64())),
               pa.field("runs", pa.list_(pa.int32()))]
@@ -150,22 +157,60 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, keep: tuple[str, .
         "texts-apart")
     others = apart.groupBy("__site", "lines").agg(*(F.count_if(name).alias(name) for name in names))
     boilerplate = key_table(others.where(F.least(*names) >= max_documents).select("__site", "lines"))
-    depleted = (common.join(boilerplate, ["__site", "lines"]).groupBy("text_key")
-                .agg(F.sum("line_words").alias("boilerplate_words")))
+    held = common.join(boilerplate, ["__site", "lines"]).select("text_key", "lines", "line_words")
+    depleted = held.groupBy("text_key").agg(F.sum("line_words").alias("boilerplate_words"))
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
     few_left = (left < MIN_WORDS) & (2 * left < F.col("n_words"))
-    return (measured.drop("lines", "line_words", "runs", "__site").join(depleted, "text_key", "left")
-            .fillna(0, ["boilerplate_words"])
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & ~few_left))
+    verdicts = (measured.drop("lines", "line_words", "runs", "__site").join(depleted, "text_key", "left")
+                .fillna(0, ["boilerplate_words"])
+                .withColumn("base_failed", failed).withColumn("kept", ~failed & ~few_left))
+    return verdicts, held
+
+
+def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    rejected = key_table(verdicts.where(~F.col("kept")).select("text_key").distinct())
+    return docs.join(rejected, F.xxhash64(docs["source"], docs["text"]) == rejected["text_key"], "left_anti")
 
 
 def remove_rejected(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with all their columns."""
-    rejected = judge_documents(docs, keep=()).where(~F.col("kept")).select("text_key").distinct()
-    rejected = key_table(rejected)
-    return docs.join(rejected, F.xxhash64(docs["source"], docs["text"]) == rejected["text_key"], "left_anti")
+    return _without_rejected(docs, _judge(docs)[0])
+
+
+def _cut_lines(texts: Texts, rows: pa.RecordBatch) -> list:
+    """The texts without the lines whose hashes are in their list ``__cut``, and whether they had any."""
+    cut = rows.column("__cut")
+    n_cut = pc.fill_null(pc.list_value_length(cut), 0).to_numpy(zero_copy_only=False)
+    starts, ends, first = texts.lines()
+    folded, n_words, _ = _folded_lines(texts)
+    text_of = np.repeat(np.arange(len(texts)), np.diff(first))
+    hashes = cut.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    stay = (n_words == 0) | ~np.isin(keys_within(text_of, folded),
+                                     keys_within(np.repeat(np.arange(len(texts)), n_cut), hashes))
+    data = texts.data.tobytes()
+    shorter = [b"\n".join(data[starts[k]:ends[k]] for k in range(first[i], first[i + 1]) if stay[k])
+               for i in np.flatnonzero(n_cut)]
+    whole = rows.column("text")
+    return [pc.replace_with_mask(whole, pa.array(n_cut > 0), pa.array(shorter, type=whole.type)), n_cut > 0]
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The documents that pass the quality rules, without their boilerplate lines.
+
+    All columns stay, and ``n_chars`` is that of the shorter text. Lines
+    without words are never boilerplate.
+    """
+    verdicts, held = _judge(docs)
+    cut = materialize(held.groupBy("text_key").agg(F.collect_set("lines").alias("__cut")), "boilerplate-lines")
+    n_lines = cut.agg(F.sum(F.size("__cut"))).first()[0] or 0
+    kept = _without_rejected(docs, verdicts).withColumn("text_key", F.xxhash64("source", "text"))
+    kept = kept.join(F.broadcast(cut) if 4 * n_lines <= MAX_BROADCAST_KEYS else cut, "text_key", "left")
+    cleaned = with_text_columns(kept, "text", docs.columns, [pa.field("text", pa.string()), pa.field("__shorter", pa.bool_())],
+                                _cut_lines, use=("__cut",))
+    n_chars = F.when(F.col("__shorter"), F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

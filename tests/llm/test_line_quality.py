@@ -2,7 +2,7 @@ import re
 from collections import Counter
 
 from logtide.llm import line_quality
-from logtide.llm.line_quality import judge_documents, remove_rejected
+from logtide.llm.line_quality import clean_documents, judge_documents, remove_rejected
 from logtide.sources.tables import read_table
 from tests.llm.rows import ODD, documents, edited, prose
 
@@ -61,6 +61,18 @@ def test_a_site_of_template_pages_has_boilerplate(spark):
     assert {(verdict[i]["boilerplate_words"], verdict[i]["kept"]) for i in range(200, 300)} == {(0, True)}
 
 
+def test_clean_texts_lose_their_boilerplate_lines_only(spark):
+    own = {i: f"{prose(i, 60)}\n\né🙂 {prose(i + 50, 9)}" for i in range(12)}
+    rows = [(i, f"Home News Contact {i:02}\n{text}\nAll rights reserved", "a") for i, text in own.items()]
+    rows += [(100, f"Home News Contact 01\n{own[1]}", "b"), (101, "home news contact 07", "a"), (102, None, "a")]
+    docs = documents(spark, rows)
+    clean = clean_documents(docs)
+    assert clean.schema.names == docs.schema.names
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in clean.collect()}
+    assert found == {i: (text, len(text)) for i, text in [*own.items(), (100, rows[12][1])]}
+
+
 def test_empty_table(spark):
     assert judge_documents(documents(spark, [])).collect() == []
     assert line_quality.remove_rejected(documents(spark, [])).collect() == []
+    assert clean_documents(documents(spark, [])).collect() == []
