@@ -149,9 +149,9 @@ def _judge(docs: DataFrame, max_documents: int = 10, keep: tuple[str, ...] = (),
                          .select("__site", "lines"))
     common = materialize(lines.join(frequent, ["__site", "lines"]), "common-lines")
     names = [f"centre{i}" for i in range(CENTRES)]
-    centres = common.groupBy("__site", "lines").agg(
-        *(F.min_by("runs", F.xxhash64("text_key", F.lit(name))).alias(name) for name in names))
-    # Written before it is counted, so that Spark can split the join at a line that very many texts hold.
+    # Written before and after the join, so that Spark can split it at a line that very many texts hold.
+    centres = materialize(common.groupBy("__site", "lines").agg(
+        *(F.min_by("runs", F.xxhash64("text_key", F.lit(name))).alias(name) for name in names)), "compared-texts")
     apart = materialize(common.join(centres, ["__site", "lines"]).select(
         "__site", "lines", *((_similarity(F.col("runs"), F.col(name)) < NEAR_COPY).alias(name) for name in names)),
         "texts-apart")
