@@ -1,6 +1,8 @@
-"""Find leaked secrets: long tokens in texts, with false positives removed by a random forest.
+"""Find leaked secrets: tokens and assigned values in texts, with false positives removed by a random forest.
 
-Every long run of letters and digits is a candidate. The forest judges it by
+Every long run of letters and digits is a candidate, and so is whatever is
+assigned to the name of a credential or stands for the password in an address,
+of any length and characters. The forest judges it by
 its length, how often it changes between kinds of characters, how many
 different ones it has, how much of it is made of words that the corpus uses,
 whether it lies in a path, and the words before it. It is trained on labelled
@@ -12,11 +14,11 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.keys import key_table
-from logtide.llm.spans import find_spans
+from logtide.llm.spans import SPANS, find_spans
 from logtide.session import materialize
 from logtide.sources.tables import read_table
 
@@ -24,17 +26,40 @@ FEATURES = ("length", "transitions", "distinct_share", "digit_share", "word_shar
 
 _TOKEN = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+"
 #: Names that credentials are assigned to, and formats that issuers give their keys.
-_NAMES = r"(?i)(password|passwd|pwd|secret|token|api_?key|credential)s?\W{0,4}$"
+_NAME = "(?:password|passwd|pwd|secret|token|api_?key|credential)s?"
+_NAMES = rf"(?i){_NAME}\W{{0,4}}$"
+#: What leads to a value: a name and a sign of assignment, or the user in an address.
+_ASSIGN = rf"""(?i:{_NAME})["'\]]{{0,2}}[ \t]{{0,4}}(?:=>|:=|={{1,3}}|:)[ \t]{{0,4}}"""
+_USER = r"://[^\s:/@]{0,60}+:"
+#: A quoted value ends with its quote, another one at a blank, at the next setting, or before closing punctuation.
+_BARE = r"""[^\s"'](?:(?![;&,]\w{1,40}+[ ]?=|[.,;)\]}>"']{0,9}+(?:\s|$))\S)*+"""
+_VALUE = rf"""(?:"(?=[^"\n]*+\S)(?:\\.|[^"\\\n])++(?=")|'(?=[^'\n]*+\S)(?:\\.|[^'\\\n])++(?=')|{_BARE})"""
+_ASSIGNED = rf"(?:{_ASSIGN}{_VALUE}|{_USER}[^\s/@]++(?=@))"
+_LEAD = rf"""(?:{_ASSIGN}["']?|{_USER})"""
 _ISSUED = "^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
 
 
+def _assigned_values(body: Column) -> Column:
+    """The spans of the values alone, which end where the whole assignments end."""
+    def value_of(s: Column) -> Column:
+        value = F.regexp_replace(s["value"], f"^{_LEAD}", "")
+        return F.struct((s["end"] - F.length(value)).alias("start"), s["end"].alias("end"), value.alias("value"))
+    return F.transform(F.when(body.rlike(_LEAD), find_spans(body, _ASSIGNED)).otherwise(F.array().cast(SPANS)), value_of)
+
+
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id``, ``start``, ``end``, ``value``, ``before`` and the features of every long token with a digit.
+    """``doc_id``, ``start``, ``end``, ``value``, ``before`` and the features of every candidate.
+
+    Candidates are long tokens with a digit, and assigned values, whole.
 
     Null and empty texts have none; repeated rows give repeated findings.
     """
     body = F.col(text)
-    spans = F.filter(F.when(body.rlike(_TOKEN), find_spans(body, _TOKEN)), lambda s: s["value"].rlike("[0-9]"))
+    tokens = F.filter(F.when(body.rlike(_TOKEN), find_spans(body, _TOKEN)).otherwise(F.array().cast(SPANS)),
+                      lambda s: s["value"].rlike("[0-9]"))
+    docs = docs.select("doc_id", body, _assigned_values(body).alias("assigned"), tokens.alias("tokens"))
+    apart = lambda s: ~F.exists("assigned", lambda a: (a["start"] < s["end"]) & (s["start"] < a["end"]))
+    spans = F.concat("assigned", F.filter("tokens", apart))
     before = F.substring(body, F.greatest(F.col("start") - 29, F.lit(1)), F.least("start", F.lit(30)))
     found = (docs.select("doc_id", body, F.inline(spans)).withColumn("before", before).drop(text)
              .withColumn("finding", F.monotonically_increasing_id()))
@@ -54,13 +79,21 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         "digit_share": F.length(F.regexp_replace("value", "[^0-9]", "")) / length,
         "word_share": F.coalesce("covered", F.lit(0)) / length,
         "in_path": (F.col("value").contains("/") | F.col("before").rlike(r"[/\\.]$")).cast("double"),
-        "after_name": F.col("before").rlike(_NAMES).cast("double")}).drop("covered")
+        "after_name": F.col("before").rlike(f"{_NAMES}|{_LEAD}$").cast("double")}).drop("covered")
 
 
 def label_known(candidates: DataFrame) -> DataFrame:
-    """The candidates whose nature is plain: issued keys and assigned credentials (1), numbers and file names (0)."""
-    plain = (F.when(F.col("value").rlike(_ISSUED) | (F.col("after_name") == 1), 1.0)
-             .when(F.col("value").rlike("^[0-9+/_-]+$") | (F.col("word_share") > 0.5), 0.0))
+    """The candidates whose nature is plain: issued keys and assigned tokens (1), numbers, file names and words (0).
+
+    Assigned values that mix three kinds of characters and hold no common word
+    are passwords (1). Others have no label, as what follows a name may be prose.
+    """
+    named = F.col("after_name") == 1
+    token = F.col("value").rlike(f"^{_TOKEN}$") & F.col("value").rlike("[0-9]")
+    kinds = sum(F.col("value").rlike(kind).cast("int") for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-z0-9\s]"))
+    password = (kinds >= 3) & (F.col("word_share") == 0)
+    plain = (F.when(F.col("value").rlike(_ISSUED) | (named & (token | password)), 1.0)
+             .when((~named & F.col("value").rlike("^[0-9+/_-]+$")) | (F.col("word_share") > 0.5), 0.0))
     return candidates.withColumn("label", plain).where("label is not null")
 
 
