@@ -100,11 +100,13 @@ def label_known(candidates: DataFrame) -> DataFrame:
 def remove_false_positives(candidates: DataFrame, labelled: DataFrame, max_training: int = 20_000) -> DataFrame:
     """The candidates that the forest takes for secrets, with their ``probability``.
 
-    ``labelled`` has the features and a ``label`` of 1 or 0. Without labels of
+    ``labelled`` has the features and a ``label`` of 1 or 0; up to half of
+    ``max_training`` are drawn from each, so that rare ones take part. Without labels of
     both kinds there is nothing to learn, and all candidates stay, at 0.5.
     """
-    training = materialize(labelled.select(*FEATURES, "label").orderBy(F.xxhash64(*FEATURES)).limit(max_training),
-                           "labelled-findings")
+    drawn = [labelled.select(*FEATURES, "label").where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES))
+             .limit(max_training // 2) for label in (0, 1)]
+    training = materialize(drawn[0].union(drawn[1]), "labelled-findings")
     if training.select("label").distinct().count() < 2:
         return candidates.withColumn("probability", F.lit(0.5))
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

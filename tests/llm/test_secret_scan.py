@@ -43,6 +43,12 @@ def test_assigned_values_of_any_kind_are_judged(spark):
     assert not found & {i for i, _ in prose_rows}
 
 
+def test_rare_labels_take_part_in_training(spark):
+    candidates = find_candidates(documents(spark, [r for r in _rows(3) if r[0] % 3 or r[0] < 6]))
+    found = remove_false_positives(candidates, label_known(candidates), max_training=8).collect()
+    assert len(found) < candidates.count() and all(r["probability"] != 0.5 for r in found)
+
+
 def test_places_are_code_points_and_empty_tables_work(spark):
     text = "é🙂 key 0123456789abcdef0123"
     found = find_candidates(documents(spark, [(1, text), (2, None)])).collect()
