@@ -82,6 +82,11 @@ def event_time(date: Column | str) -> Column:
     return F.try_to_timestamp(_col(date), F.lit(DATE_FORMAT))
 
 
+def page_of(request: Column | str) -> Column:
+    """The requested URL without its query string."""
+    return F.substring_index(_col(request), "?", 1)
+
+
 def size_in_bytes(size: Column | str) -> Column:
     """Size as a 64-bit integer when it is only ASCII digits and fits, else NULL."""
     c = _col(size)

@@ -28,7 +28,7 @@ def traffic_report(events: DataFrame) -> DataFrame:
     counts work on one row per hour, feed and visitor.
     """
     requests = (parse_access_log(events, keep=["event_id", "source", "arrival_ts"])
-                .select("event_id", "source", "ip", "respcode", F.date_trunc("hour", "arrival_ts").alias("hour_start"),
+                .select("event_id", "source", "ip", "respcode", F.window("arrival_ts", "1 hour")["start"].alias("hour_start"),
                         F.coalesce(size_in_bytes("size"), F.lit(0)).cast("decimal(19,0)").alias("bytes"))
                 .dropDuplicates(["event_id"]))
     error = F.substring("respcode", 1, 1)
