@@ -7,6 +7,14 @@ Batch jobs:
     traffic         requests, visitors, bytes and errors per hour and feed
     referring-sites which sites send visitors to which pages
     feed-audit      events, copies, bad lines and the longest silence per feed
+    failing-pages   for every server error, the last success of the same URL
+    response-sizes  median and 99th percentile of response sizes per feed, hour
+                    and day; keeps the hourly summaries beside the report
+    visit-paths     pages that many visits request one after another
+    busy-sections   sections of the site busy beyond their busy subsections
+    damaged-lines   patterns among the lines that cannot be parsed
+    shared-visitors how many visitors each two feeds share; adds the events that
+                    are new since the last run to one summary per feed
     trending-words  words that rose most in each hour; counts the lines that are
                     new since the last run, then stops
     visits          each client's requests grouped into visits; stores the
@@ -17,6 +25,8 @@ Streaming jobs (``--once`` drains what is there and stops, else runs on):
     log-load        every feed's events merged, with per-interval counts
     ingest          parsed, typed requests plus a quarantine, exactly once
     archive         raw lines as rolling text files per feed
+    dedup           every event once, although collectors deliver some twice
+    error-alerts    one alert per client and burst of failed requests
     totals          running request totals per method, kept in the checkpoint
     analytics       per-batch GET counts, URL hits, method counts, running
                     totals and sliding-window response codes
@@ -63,6 +73,19 @@ def _parser() -> argparse.ArgumentParser:
             report.add_argument("--feeds", required=True)
         report.add_argument("--output", required=True, help="new folder for the report")
 
+    for name in ("failing-pages", "response-sizes", "visit-paths", "busy-sections", "damaged-lines"):
+        report = sub.add_parser(name)
+        report.add_argument("--events", required=True, help="log_events Parquet files")
+        report.add_argument("--output", required=True, help="new folder for the report")
+        if name in ("visit-paths", "busy-sections"):
+            report.add_argument("--share", type=float, default=0.01, help="least share of all visits or requests")
+
+    shared = sub.add_parser("shared-visitors")
+    shared.add_argument("--events", required=True, help="folder of log_events Parquet files")
+    shared.add_argument("--output", required=True, help="folder that keeps the summaries")
+    shared.add_argument("--report", required=True, help="new folder for the report")
+    shared.add_argument("--checkpoint", help="checkpoint folder, if not under --output")
+
     visits = sub.add_parser("visits")
     visits.add_argument("--events", required=True, help="folder of log_events Parquet files")
     visits.add_argument("--output", required=True, help="folder that keeps the parsed requests")
@@ -84,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
                         help="live lines from a TCP socket, stamped on arrival (not replayable)")
     words.add_argument("--batch-seconds", type=int, default=2)
 
-    for name in ("log-load", "ingest", "archive", "totals", "analytics"):
+    for name in ("log-load", "ingest", "archive", "totals", "analytics", "dedup", "error-alerts"):
         job = sub.add_parser(name)
         job.add_argument("--landing", required=True)
         job.add_argument("--feeds", required=True)
@@ -93,12 +116,17 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--batch-seconds", type=int, default=2)
         if name == "archive":
             job.add_argument("--archive-root", required=True)
-        if name in ("ingest", "totals"):
+        if name in ("ingest", "totals", "dedup"):
             job.add_argument("--checkpoint", help="checkpoint folder, if not under --output")
+        if name in ("dedup", "error-alerts"):
+            job.add_argument("--delay", type=int, default=86_400, help="seconds an event may come late")
+        if name == "error-alerts":
+            job.add_argument("--pause", type=int, default=600, help="seconds without an error that end a burst")
+            job.add_argument("--least", type=int, default=5, help="errors that make a burst")
 
     for job in sub.choices.values():
         if job.prog.split()[-1] in ("word-count", "log-load", "ingest", "archive", "totals",
-                                    "analytics"):
+                                    "analytics", "dedup", "error-alerts"):
             job.add_argument("--output", required=True)
             job.add_argument("--once", action="store_true", help="drain available input, then stop")
             job.add_argument("--interval", default="10 seconds", help="trigger interval")
@@ -108,12 +136,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
 
-    from logtide.operators import reports
-    from logtide.plans import file_jobs, relational, report_jobs
+    from logtide.operators import damage, failures, reports, sections, visit_paths
+    from logtide.plans import file_jobs, insight_jobs, relational, report_jobs
     from logtide.session import build_session
     from logtide.sources import streams
     from logtide.sources.tables import read_table_file, stream_table
-    from logtide.streaming import jobs
+    from logtide.streaming import alerts, jobs
 
     spark = build_session(args.master, app_name=f"logtide-{args.job}")
 
@@ -145,6 +173,25 @@ def main(argv: list[str] | None = None) -> None:
             report = reports.feed_delivery_audit(events, read_table_file(spark, args.feeds, "feeds"))
         report.write.parquet(args.output)
         return
+    if args.job == "response-sizes":
+        insight_jobs.write_response_sizes(read_table_file(spark, args.events, "log_events"), args.output)
+        return
+    if args.job in ("failing-pages", "visit-paths", "busy-sections", "damaged-lines"):
+        events = read_table_file(spark, args.events, "log_events")
+        if args.job == "failing-pages":
+            report = failures.last_success_before_error(events)
+        elif args.job == "visit-paths":
+            report = visit_paths.common_paths(events, args.share)
+        elif args.job == "busy-sections":
+            report = sections.busy_sections(events, args.share)
+        else:
+            report = damage.damaged_line_patterns(events)
+        report.write.parquet(args.output)
+        return
+    if args.job == "shared-visitors":
+        insight_jobs.write_shared_visitors(stream_table(spark, args.events, "log_events"), args.output,
+                                           args.checkpoint).write.parquet(args.report)
+        return
     if args.job == "visits":
         report_jobs.write_visits(stream_table(spark, args.events, "log_events"), args.output,
                                  args.report, args.gap, args.checkpoint)
@@ -175,6 +222,12 @@ def main(argv: list[str] | None = None) -> None:
             queries = jobs.start_archive(events, args.archive_root, roll_dirs, args.output, trigger)
         elif args.job == "totals":
             queries = jobs.start_method_totals(events, args.output, trigger, args.checkpoint)
+        elif args.job == "dedup":
+            query = alerts.start_event_dedup(events, args.output, args.delay, trigger, args.checkpoint)
+            alerts.count_late_rows(query, args.output)
+            return
+        elif args.job == "error-alerts":
+            queries = alerts.start_error_alerts(events, args.output, args.pause, args.least, args.delay, trigger)
         else:
             queries = jobs.start_analytics(events, args.output, trigger=trigger)
     jobs.run_to_end(queries)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from logtide.__main__ import main
 from logtide.functions.access_log import LOG_PATTERN
 from logtide.operators import damage, failures, sections, summaries, visit_paths
 from logtide.plans import insight_jobs, insight_jobs_sql, report_jobs
@@ -268,3 +269,33 @@ def test_traffic_hours_are_utc_hours(spark, sf0001):
         assert hours() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_alerts_of_a_running_stream(spark, scratch):
+    folder = _stored(spark, scratch, [[(i, i, "c", "/", 404) for i in range(5)]])
+    out = tempfile.mkdtemp(prefix="alerts-", dir=scratch)
+    queries = alerts.start_error_alerts(stream_table(spark, folder, "log_events"), out, trigger={"processingTime": "1 second"})
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert [r["errors"] for r in alerts.read_error_alerts(spark, out).collect()] == [5]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def test_insight_programs(spark, sf0001, scratch):
+    out = tempfile.mkdtemp(prefix="insights-", dir=scratch)
+    events = f"{sf0001}/log_events.parquet"
+    for job in ("failing-pages", "response-sizes", "visit-paths", "busy-sections", "damaged-lines"):
+        main([job, "--events", events, "--output", f"{out}/{job}"])
+        assert spark.read.parquet(f"{out}/{job}/report" if job == "response-sizes" else f"{out}/{job}").count()
+    main(["shared-visitors", "--events", f"{sf0001}/log_events.parque[t]", "--output", f"{out}/visitors", "--report", f"{out}/shared"])
+    assert spark.read.parquet(f"{out}/shared").count() == 15
+    landing = ["--landing", f"{out}/landing", "--feeds", f"{sf0001}/feeds.parquet", "--once", "--max-files-per-trigger", "100"]
+    table = read_table(spark, sf0001, "log_events")
+    table.repartition(1).write.partitionBy("source").parquet(f"{out}/landing")
+    main(["dedup", *landing, "--output", f"{out}/dedup", "--delay", "90000"])
+    assert spark.read.parquet(f"{out}/dedup/events").count() == table.select("event_id").distinct().count()
+    main(["error-alerts", *landing, "--output", f"{out}/alerts", "--least", "1"])
+    assert alerts.read_error_alerts(spark, f"{out}/alerts").count()
