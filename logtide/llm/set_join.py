@@ -19,7 +19,8 @@ pair is verified on the full sets.
 
 Sets that meet under a signature are not paired off. Each is compared with a
 centre, the set whose signatures are the most widely shared, which settles most of a
-large group of near copies. Two sets that are still apart can only be similar
+large group of near copies. Those still apart are compared with other centres,
+drawn at random, until that links no more. Two sets that are then still apart can only be similar
 if they have enough in common inside the centre, or share elements that the
 centre lacks. Each set also has a parity sketch: every element flips one of
 1024 bits. Two sketches never differ in more bits than their sets do in
@@ -30,7 +31,8 @@ and only what is left is compared on the full sets.
 from __future__ import annotations
 
 import math
-from functools import lru_cache, reduce
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +57,6 @@ from logtide.sources.tables import read_table
 
 MAX_SEGMENTS = 64
 PARITY_WORDS = 16
-_FOLDED_WORDS = 4
 _TRIES = 8
 
 
@@ -183,12 +184,18 @@ def _whole_sets(n: int):
     return compute
 
 
-def _close(words: int, percent: int) -> Column:
+def _close(percent: int) -> Column:
     """Whether the parity sketches of x and y differ in no more bits than similar sets may in elements."""
-    bits = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(words))
+    bits = sum(F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS))
     return bits * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
 
 
+def _close_pairs(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sketches are close."""
+    return (pairs.join(sketched.alias("x"), F.col("a") == F.col("x.node"))
+            .join(sketched.alias("y"), F.col("b") == F.col("y.node")).where(_close(percent)).select("a", "b"))
+
+
 def _sketch(n: int, percent: int):
     def compute(texts: Texts, _rows: pa.RecordBatch) -> list:
         elements, set_of = _shingles(texts, n)
@@ -271,30 +278,42 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
         stars.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")), sets, percent),
         "compared")
     links = compared.where("linked").select("a", "b")
+    sketched = materialize(support.select("node", "size").join(sets.select("node", "parity"), "node"), "sketches")
+
+    # Further rounds take other centres for the sets still apart, until that links no more of them.
+    for turn in count(1):
+        parts = components(links)
+        held = given.select("node", "signature").join(parts, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        drawn = F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("component"))
+        apart = (held.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.max(drawn).alias("centre")).where("low <> high")
+                 .select("signature", F.col("centre.node").alias("b"), F.col("centre.component").alias("other")))
+        apart = materialize(held.join(apart, "signature"), "apart")
+        near = (apart.where("component <> other").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("shared"))
+                .groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b")))
+        found = materialize(_compared(_close_pairs(near, sketched, percent), sets, percent).where("linked").select("a", "b"),
+                            "found-links")
+        if found.isEmpty():
+            break
+        links = links.union(found)
 
     # Sets still apart are compared pair by pair, if they can be similar at all.
     # ``inside`` is what a set has in common with its centre.
-    parts = components(links)
     members = materialize(
         support.join(stars, "node").join(compared.select(F.col("a").alias("node"), "new"), "node", "left")
         .join(parts, "node", "left")
         .select("node", "fewest", "size", "centre", "new", F.coalesce("component", "node").alias("component"),
                 (F.col("size") - F.coalesce(F.size("new"), F.lit(0))).alias("inside")), "members")
-    # Bits of a sketch laid over each other make a shorter one.
-    folded = F.array(*(reduce(Column.bitwiseXOR, [F.col("parity")[i] for i in range(k, PARITY_WORDS, _FOLDED_WORDS)])
-                       for k in range(_FOLDED_WORDS)))
-    narrow = members.drop("new").join(sets.select("node", folded.alias("parity")), "node")
-    given = given.select("node", "signature").join(narrow, "node")
-    apart = (given.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("signature"))
-    given = materialize(given.join(apart, "signature", "left_semi"), "apart")
+    given = materialize(apart.select("node", "signature").join(
+        members.drop("new").join(sets.select("node", "parity"), "node"), "node"), "still-apart")
     needed = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
     most_inside = F.least("x.inside", "y.inside")
     differ = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     pair = [F.col("x.node").alias("a"), F.col("y.node").alias("b")]
     by_signature = (
         given.alias("x").join(given.alias("y"), (F.col("x.signature") == F.col("y.signature")) & differ & (
-            (F.col("x.centre") != F.col("y.centre")) | (most_inside >= needed)) & _close(_FOLDED_WORDS, percent))
+            (F.col("x.centre") != F.col("y.centre")) | (most_inside >= needed)) & _close(percent))
         .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(F.least("x.fewest", "y.fewest")).alias("fewest"))
         .where("shared >= fewest").select("a", "b"))
     # Around one centre, other similar pairs have in common some of what the centre lacks.
@@ -304,12 +323,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
                             & (F.col("x.element") == F.col("y.element")) & differ & (most_inside < needed))
         .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(needed - most_inside).alias("fewest"))
         .where("shared >= fewest").select("a", "b"))
-    sketched = support.select("node", "size").join(sets.select("node", "parity"), "node")
-    pairs = by_signature.union(by_element).distinct()
-    pairs = materialize(
-        pairs.join(sketched.alias("x"), F.col("a") == F.col("x.node"))
-        .join(sketched.alias("y"), F.col("b") == F.col("y.node"))
-        .where(_close(PARITY_WORDS, percent)).select("a", "b"), "close-pairs")
+    pairs = materialize(_close_pairs(by_signature.union(by_element).distinct(), sketched, percent), "close-pairs")
     links = links.union(materialize(_compared(pairs, sets, percent).where("linked").select("a", "b"), "linked"))
 
     grouped = sketches.join(components(links), "node", "left").withColumn(

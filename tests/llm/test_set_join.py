@@ -96,3 +96,17 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(60, 90)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {**{i: 0 for i in range(51)}, **{i: 60 for i in [*range(60, 90), 100]}}
+
+
+def test_pairs_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    """Copies that differ from the original by about as much as similar texts may, so that most pairs of them are no links."""
+    text, tables, write = prose(1, 300), {}, set_join.materialize
+
+    def keep(df, name):
+        tables[name] = write(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(set_join, "materialize", keep)
+    rows = [(0, text), *((i, edited(text, i, 0.025)) for i in range(1, 600))]
+    assert _got(documents(spark, rows)) == brute_force(rows)
+    assert tables["close-pairs"].count() < len(rows)
