@@ -20,7 +20,7 @@ pair is verified on the full sets.
 Sets that meet under a signature are not paired off. Each is compared with a
 centre, the set whose signatures are the most widely shared, which settles most of a
 large group of near copies. Those still apart are compared with other centres,
-drawn at random, until that links fewer than one set in a hundred. Two sets that are then still
+one drawn for each signature, until that links no more. Two sets that are then still
 apart can only be similar if they have enough in common inside the centre, or share elements that the
 centre lacks. Each set also has a parity sketch: every element flips one of
 1024 bits. Two sketches never differ in more bits than their sets do in
@@ -280,8 +280,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
     links = compared.where("linked").select("a", "b")
     sketched = materialize(support.select("node", "size").join(sets.select("node", "parity"), "node"), "sketches")
 
-    # Further rounds take other centres for the sets still apart, until that links next to none of them.
-    n_sets = support.count()
+    # Further rounds draw a centre for each signature that holds sets still apart, until that links no more.
     for turn in count(1):
         parts = components(links)
         held = given.select("node", "signature").join(parts, "node", "left").withColumn(
@@ -291,13 +290,12 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
                                                F.max(drawn).alias("centre")).where("low <> high")
                  .select("signature", F.col("centre.node").alias("b"), F.col("centre.component").alias("other")))
         apart = materialize(held.join(apart, "signature"), "apart")
-        near = (apart.where("component <> other").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("shared"))
-                .groupBy("a").agg(F.max(F.struct("shared", "b"))["b"].alias("b")))
+        near = apart.where("component <> other").select(F.col("node").alias("a"), "b").distinct()
         found = materialize(_compared(_close_pairs(near, sketched, percent), sets, percent).where("linked").select("a", "b"),
                             "found-links")
-        links = links.union(found)
-        if 100 * found.count() < n_sets:
+        if found.isEmpty():
             break
+        links = links.union(found)
 
     # Sets still apart are compared pair by pair, if they can be similar at all.
     # ``inside`` is what a set has in common with its centre.
