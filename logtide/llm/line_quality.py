@@ -130,13 +130,18 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, keep: tuple[str, .
     return _judge(docs, max_documents, keep, site, text)[0]
 
 
+def _text_key(site: Column, text: Column) -> Column:
+    """Equal for equal texts of one site. Hashes pass over nulls, so a missing site is told apart by a flag."""
+    return F.xxhash64(site.isNull(), site, text)
+
+
 def _judge(docs: DataFrame, max_documents: int = 10, keep: tuple[str, ...] = (), site: str = "source",
            text: str = "text") -> tuple[DataFrame, DataFrame]:
     """The verdicts, and ``text_key``, ``lines`` and ``line_words`` of the boilerplate in each different text."""
     fields = [*(pa.field(name, pa.int64()) for name in _COUNTS),
               pa.field("lines", pa.list_(pa.int64())), pa.field("line_words", pa.list_(pa.int64())),
               pa.field("runs", pa.list_(pa.int32()))]
-    keyed = docs.withColumns({"text_key": F.xxhash64(site, text), "__site": F.xxhash64(site)})
+    keyed = docs.withColumns({"text_key": _text_key(F.col(site), F.col(text)), "__site": F.xxhash64(site)})
     measured = materialize(with_text_columns(keyed, text, [*keep, "text_key", "__site"], fields, _measure),
                            "line-statistics")
 
@@ -171,7 +176,7 @@ def _judge(docs: DataFrame, max_documents: int = 10, keep: tuple[str, ...] = (),
 
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = key_table(verdicts.where(~F.col("kept")).select("text_key").distinct())
-    return docs.join(rejected, F.xxhash64(docs["source"], docs["text"]) == rejected["text_key"], "left_anti")
+    return docs.join(rejected, _text_key(docs["source"], docs["text"]) == rejected["text_key"], "left_anti")
 
 
 def remove_rejected(docs: DataFrame) -> DataFrame:
@@ -205,7 +210,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     verdicts, held = _judge(docs)
     cut = materialize(held.groupBy("text_key").agg(F.collect_set("lines").alias("__cut")), "boilerplate-lines")
     n_lines = cut.agg(F.sum(F.size("__cut"))).first()[0] or 0
-    kept = _without_rejected(docs, verdicts).withColumn("text_key", F.xxhash64("source", "text"))
+    kept = _without_rejected(docs, verdicts).withColumn("text_key", _text_key(F.col("source"), F.col("text")))
     kept = kept.join(F.broadcast(cut) if 4 * n_lines <= MAX_BROADCAST_KEYS else cut, "text_key", "left")
     cleaned = with_text_columns(kept, "text", docs.columns, [pa.field("text", pa.string()), pa.field("__shorter", pa.bool_())],
                                 _cut_lines, use=("__cut",))

@@ -76,3 +76,9 @@ def test_empty_table(spark):
     assert judge_documents(documents(spark, [])).collect() == []
     assert line_quality.remove_rejected(documents(spark, [])).collect() == []
     assert clean_documents(documents(spark, [])).collect() == []
+
+
+def test_a_text_without_a_site_is_not_taken_for_a_site_without_a_text(spark):
+    text = prose(1, 40)
+    kept = clean_documents(documents(spark, [(1, None, text), (2, text, None)]))
+    assert [r["doc_id"] for r in kept.collect()] == [2]
