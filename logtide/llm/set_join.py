@@ -243,6 +243,11 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
     Null, empty and blank texts have none and link with nothing. Rows with a
     null id take part; a group of only such rows has a null component.
     """
+    return _groups(docs, percent, shingle, doc_id, text).drop("row_key")
+
+
+def _groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The same, with ``row_key``, which is equal for rows of equal id and text."""
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                         F.xxhash64(doc_id, text).alias("row_key"))
     sketches = materialize(with_text_columns(
@@ -329,7 +334,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id:
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     smallest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(smallest, "component", "left")
-            .select("doc_id", "n_shingles",
+            .select("row_key", "doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
                     .alias("component_id")))
 
@@ -338,10 +343,11 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id, with all its columns.
 
     Documents without words are in no group and stay, as do rows with a null
-    id. Rows that share the smallest id of a group stay together.
+    id. Rows that share the smallest id of a group stay together. If an id
+    occurs with several texts, each is judged on its own.
     """
-    rest = similar_groups(docs).where(F.col("doc_id") > F.col("component_id")).select("doc_id").distinct()
-    return docs.join(key_table(rest), "doc_id", "left_anti").select(docs.columns)
+    rest = key_table(_groups(docs).where(F.col("doc_id") > F.col("component_id")).select("row_key").distinct())
+    return docs.join(rest, F.xxhash64(docs["doc_id"], docs["text"]) == rest["row_key"], "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,9 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 7, 8, 9]
     assert keep_one_of_each_group(docs.limit(0)).collect() == []
+    own = prose(3, 100)
+    twice = keep_one_of_each_group(documents(spark, [(1, text), (2, edited(text, 1, 0.01)), (2, own)])).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in twice) == [(1, text), (2, own)]
 
 
 def test_similar_sets_lie_in_neighbouring_bands():
