@@ -16,6 +16,8 @@ from logtide.operators.windows import batch_window, interval_micros, sliding_win
 
 # Longest array one generator call builds when expanding interval ranges.
 RANGE_CHUNK = 4096
+# Intervals that one task adds up in order for a running total.
+_BLOCK = 4096
 
 
 def _index(start: Column, length_us: int) -> Column:
@@ -127,20 +129,24 @@ def running_totals_from_counts(per: DataFrame, key: str, length: str | int = 10,
     """Cumulative counts per key at every interval from the key's first to the last.
 
     ``per`` holds per-interval counts (``idx``, ``key``, ``n``). Counts are
-    summed along each key's own interval order; each running total then
-    stands for the intervals up to the key's next occurrence (or the overall
-    last interval), generated in bounded chunks. Only aggregated counts are
-    shuffled by key.
+    summed in order within blocks of ``_BLOCK`` intervals, and what the key
+    had before the block is added, so a key's history is spread over tasks.
+    Each running total then stands for the intervals up to the key's next
+    occurrence (or the overall last interval), generated in bounded chunks.
     """
     length_us = interval_micros(length)
     per = materialize(per, "interval-key-counts")
     last = per.select(F.max("idx")).scalar()
-    order = Window.partitionBy(key).orderBy("idx")
-    runs = per.select(
-        key, "idx",
-        F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         .alias(value),
-        F.lead("idx").over(order).alias("next_idx"))
+    per = per.withColumn("block", F.floor(F.col("idx") / _BLOCK))
+    blocks = Window.partitionBy(key).orderBy("block")
+    before = (per.groupBy(key, "block").agg(F.sum("n").alias("n"), F.min("idx").alias("first"))
+                 .select(F.col(key).alias("of"), F.col("block").alias("at_block"),
+                         (F.sum("n").over(blocks) - F.col("n")).alias("before"),
+                         F.lead("first").over(blocks).alias("next_block")))
+    order = Window.partitionBy(key, "block").orderBy("idx")
+    runs = per.join(before, F.col(key).eqNullSafe(F.col("of")) & (F.col("block") == F.col("at_block"))).select(
+        key, "idx", (F.col("before") + F.sum("n").over(order)).alias(value),
+        F.coalesce(F.lead("idx").over(order), "next_block").alias("next_idx"))
     spans = explode_range(runs, F.col("idx"),
                           F.coalesce(F.col("next_idx") - 1, last), out="at")
     return spans.select(_start_of(F.col("at"), length_us).alias("batch_start"), key,

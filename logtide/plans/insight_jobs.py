@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtide.operators import damage, failures, sections, summaries, visit_paths
 from logtide.session import materialize, new_work_dir
@@ -52,13 +53,14 @@ def write_shared_visitors(events: DataFrame, output_dir: str, checkpoint_dir: st
     def add(batch: DataFrame, batch_id: int) -> None:
         parts = summaries.visitors_by_feed(batch)
         if batch_id:
-            parts = parts.union(spark.read.schema(schema).parquet(f"{table}/batch_id={batch_id - 1}"))
+            parts = parts.union(spark.read.schema(schema).parquet(sinks.batch_folder(batch, table, batch_id - 1)))
         sinks.write_batch(summaries.merged_visitors(parts), table, batch_id)
 
     jobs.run_to_end(jobs._start(events.writeStream.foreachBatch(add), output_dir, "visitors", None, checkpoint_dir))
     written = sinks.read_batches(spark, table, schema)
-    latest = written.agg({"batch_id": "max"}).first()[0]
-    return summaries.shared_visitors(written.where(written["batch_id"] == latest))
+    latest = written.groupBy("query_id").agg(F.max("batch_id").alias("batch_id"))
+    current = written.join(latest, ["query_id", "batch_id"], "left_semi").select("source", "visitors")
+    return summaries.shared_visitors(summaries.merged_visitors(current))
 
 
 def shared_visitors_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,38 @@ def _relative(path: Column, folder: str) -> Column:
     return F.concat(F.lit("/"), F.substring_index(decoded, root + "/", -1))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """Files under ``folder`` that Spark's readers pass over, as they or a folder on the way begin with ``_`` or ``.``.
+
+    Empty files, such as the marker of a finished job, have no lines to lose
+    and are left out. Only what is hidden comes to the driver.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path_of(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    level, found = "", []
+    while len(files.globStatus(path_of(root, f"{level}*")) or ()):
+        for status in files.globStatus(path_of(root, f"{level}{{_,.}}*")) or ():
+            name = status.getPath().getName()
+            if name.startswith("_") and "=" in name:  # a partition's folder, which is read
+                continue
+            inside = files.listFiles(status.getPath(), True)
+            while inside.hasNext():
+                file = inside.next()
+                if file.getLen():
+                    found.append(file.getPath().toString())
+        level += "*/"
+    return sorted(set(found))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every file under ``folder``: ``path`` and ``value``."""
+    """One row per line of every file under ``folder``: ``path`` and ``value``.
+
+    Spark cannot read hidden files. Rather than leave their lines out, the
+    call fails and names them.
+    """
+    if hidden := hidden_files(spark, folder):
+        raise ValueError(f"cannot read {len(hidden)} hidden files, rename them first: {', '.join(hidden[:10])}")
     raw = (spark.read.option("recursiveFileLookup", "true").text(folder)
                 .select(F.col("_metadata.file_path").alias("file_path"), "value"))
     return raw.select(_relative(F.col("file_path"), folder).alias("path"),

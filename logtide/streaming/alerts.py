@@ -49,7 +49,7 @@ def count_late_rows(query: StreamingQuery, output_dir: str, every: float = 5) ->
             if dropped and known.get(batch) != dropped:
                 known[batch] = dropped
                 row = spark.createDataFrame([(dropped,)], "late_rows long").coalesce(1)
-                sinks.write_batch(row, f"{output_dir}/late", batch)
+                sinks.write_batch(row, f"{output_dir}/late", batch, query.id)
 
     spark, known = SparkSession.active(), {}
     while not query.awaitTermination(every):

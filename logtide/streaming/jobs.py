@@ -175,7 +175,7 @@ def start_log_load(events: Streams, output_dir: str, length: int = 2,
 def read_log_load(spark: SparkSession, output_dir: str) -> DataFrame:
     lines = sinks.read_batches(spark, f"{output_dir}/lines",
                                _schema("batch_start timestamp, event_id bigint, source string,"
-                                       " line string")).drop("batch_id")
+                                       " line string")).drop("query_id", "batch_id")
     events = sinks.summed(sinks.read_batches(spark, f"{output_dir}/counts",
                                              _schema("batch_start timestamp, events bigint")),
                           ["batch_start"], "events")
@@ -217,12 +217,12 @@ def start_ingest(events: Streams, output_dir: str, trigger: dict | None = None,
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{output_dir}/requests",
-                              _schema(_REQUEST_SCHEMA)).drop("batch_id")
+                              _schema(_REQUEST_SCHEMA)).drop("query_id", "batch_id")
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{output_dir}/quarantine",
-                              _schema(_QUARANTINE_SCHEMA)).drop("batch_id")
+                              _schema(_QUARANTINE_SCHEMA)).drop("query_id", "batch_id")
 
 
 # -- archive: raw lines as rolling text files per feed -------------------------------------
@@ -236,22 +236,24 @@ def start_archive(events: Streams, archive_root: str, roll_dirs: dict[str, str],
                   checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Every raw line, decoded and without a final CR, appended as text files per feed.
 
-    Each trigger starts new files in a folder of its own for every feed (see
-    ``archive_folder``); a replayed trigger rewrites only that folder, so no
-    line is archived twice. ``roll_dirs`` maps feed names to their archive
+    Each trigger starts new files in a folder of its own for every feed it has
+    lines of (see ``archive_folder``); a replayed trigger rewrites only that
+    folder, so no line is archived twice. The input is read and decoded once. ``roll_dirs`` maps feed names to their archive
     folders, which feeds may share. An event of any other feed fails the
     trigger, as its lines would have no place to go.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        unknown = (batch.filter(F.col("source").isNull() | ~F.col("source").isin(*roll_dirs))
-                        .select("source").first())
-        if unknown:
-            raise ValueError(f"no archive folder is registered for feed {unknown.source!r}")
-        lines = batch.select("source", strip_final_cr(decode_text("body")).alias("line"))
-        for source, roll_dir in sorted(roll_dirs.items()):
-            (lines.filter(F.col("source") == source).select("line")
-                  .write.mode("overwrite").option("lineSep", "\n")
-                  .text(f"{archive_folder(archive_root, roll_dir, source)}/batch_id={batch_id}"))
+        lines = batch.select("source", strip_final_cr(decode_text("body")).alias("line")).persist()
+        try:
+            feeds = {row.source for row in lines.select("source").distinct().limit(len(roll_dirs) + 1).collect()}
+            if unknown := feeds - set(roll_dirs):
+                raise ValueError(f"no archive folder is registered for feed {unknown.pop()!r}")
+            for source in sorted(feeds):
+                folder = sinks.batch_folder(batch, archive_folder(archive_root, roll_dirs[source], source), batch_id)
+                (lines.filter(F.col("source") == source).select("line")
+                      .write.mode("overwrite").option("lineSep", "\n").text(folder))
+        finally:
+            lines.unpersist()
 
     return _start(_merged(events).writeStream.foreachBatch(write), checkpoint_dir, "archive",
                   trigger)
@@ -307,6 +309,7 @@ def start_method_counts(events: Streams, output_dir: str, trigger: dict | None =
 
 
 def read_method_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Requests per method and trigger; ``batch`` begins at 0 with each checkpoint."""
     parts = sinks.read_batches(spark, f"{output_dir}/method_counts", _schema("method string, requests bigint"))
     return parts.select(F.col("batch_id").alias("batch"), "method", "requests")
 
@@ -340,7 +343,7 @@ def start_field_dump(events: Streams, output_dir: str, length: int = 10,
 def read_field_dump(spark: SparkSession, output_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{output_dir}/fields",
                               _schema("batch_start timestamp, event_id bigint, key string,"
-                                      " value string")).drop("batch_id")
+                                      " value string")).drop("query_id", "batch_id")
 
 
 # -- sliding windows of the log's own time -------------------------------------------------
@@ -408,7 +411,7 @@ def start_analytics(events: Streams, output_dir: str, length: int = 10, window_l
         tagged.unpersist()
         if on_preview is not None or preview_rows:
             part = batch.sparkSession.read.schema(_REPORT_SCHEMA).parquet(
-                f"{output_dir}/report_parts/batch_id={batch_id}")
+                sinks.batch_folder(batch, f"{output_dir}/report_parts", batch_id))
             rows = sinks.bounded_preview(part, preview_rows)
             (on_preview or _print_preview)(batch_id, rows)
 

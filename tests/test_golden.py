@@ -171,3 +171,12 @@ def test_running_totals_carry_keys_across_long_gaps(spark):
     totals = counts.running_method_totals(requests)
     assert totals.count() == 30001 + 1
     assert totals.filter("method = 'GET'").agg(F.min("total"), F.max("total")).first() == (1, 1)
+
+
+def test_running_totals_are_carried_from_block_to_block(spark, monkeypatch):
+    rows = [(idx, key, n) for idx, key, n in ((-9, "a", 2), (-1, "a", 1), (0, None, 5), (1, "a", 4), (13, None, 1), (14, "b", 3))]
+    monkeypatch.setattr(counts, "_BLOCK", 4)
+    totals = counts.running_totals_from_counts(spark.createDataFrame(rows, "idx long, method string, n long"), "method", 1)
+    got = {(int(r.batch_start.timestamp()), r.method): r.total for r in totals.collect()}
+    assert got == {(at, key): sum(n for idx, k, n in rows if k == key and idx <= at)
+                   for key in ("a", "b", None) for at in range(-9, 15) if any(k == key and i <= at for i, k, _ in rows)}

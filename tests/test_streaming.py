@@ -309,3 +309,22 @@ def test_totals_keep_one_row_per_method_and_start_anew_with_their_checkpoint(spa
                                              checkpoint_dir=f"{out}/second"))
     requests = parse_access_log(df.where("source = 'b'"), keep=[])
     _same(jobs.read_method_totals(spark, out), requests.groupBy("method").agg(F.count("*")))
+
+
+def test_a_second_checkpoint_adds_to_a_used_folder(spark, scratch, landing):
+    """Its first batches have the numbers of the first checkpoint's, and replace none of them."""
+    root, df = landing
+    out = tempfile.mkdtemp(prefix="two-checkpoints-", dir=scratch)
+    roll_dirs = {"a": "/a", "b": "/b"}
+    for run, feeds, files in ((1, ["a", "b"], 1), (2, ["b"], 4), (2, ["b"], 4)):
+        read = lambda feeds=feeds, files=files: streams.feed_event_streams(spark, root, feeds, files)
+        jobs.run_to_end(jobs.start_event_counts(read(), f"{out}/events", checkpoint_dir=f"{out}/{run}/events"))
+        jobs.run_to_end(jobs.start_ingest(read(), f"{out}/ingest", checkpoint_dir=f"{out}/{run}/ingest"))
+        jobs.run_to_end(jobs.start_archive(read(), f"{out}/archive", roll_dirs, f"{out}/{run}/archive"))
+    both = df.unionByName(df.where("source = 'b'"))
+    _same(jobs.read_event_counts(spark, f"{out}/events"), counts.count_per_batch(both, 2, fill_gaps=False))
+    read_ids = jobs.read_ingested(spark, f"{out}/ingest").select("event_id").union(
+        jobs.read_quarantine(spark, f"{out}/ingest").select("event_id"))
+    _same(read_ids, both.select("event_id"))
+    _same(jobs.read_archive(spark, f"{out}/archive", roll_dirs),
+          both.select("source", strip_final_cr(decode_text("body")).alias("line")))
