@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,8 @@ from logtide.sources.tables import read_table
 
 #: How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are too long for the tokenizer's pattern, which fails on a million.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 SCHEMA = ("ids binary, position_ids binary, starts array<int>, doc_ids array<long>, pieces array<int>, "
           "text_rows array<long>")
 
@@ -36,6 +39,40 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def _encode_blanks(encoding: tiktoken.Encoding, blanks: str, step: int = 10_000) -> list[int]:
+    """The tokens of white space as one piece, found from parts of it.
+
+    Tokens are the right ones for a text when each two neighbours are the right
+    ones for their own bytes. So each part goes on behind a token of the last
+    one with which its first token agrees.
+    """
+    data, done, tokens = blanks.encode(), 0, []
+    while done < len(data):
+        end = min(done + step, len(data))
+        while end < len(data) and data[end] & 0xC0 == 0x80:  # not within a character
+            end += 1
+        part = encoding._encode_single_piece(data[done:end])
+        while tokens and encoding._encode_single_piece(
+                encoding.decode_single_token_bytes(tokens[-1])
+                + encoding.decode_single_token_bytes(part[0])) != [tokens[-1], part[0]]:
+            done -= len(encoding.decode_single_token_bytes(tokens.pop()))
+            part = encoding._encode_single_piece(data[done:end])
+        tokens += part
+        done = end
+    return tokens
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of any text, however long its runs of white space."""
+    tokens, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        # The last blank before a word belongs to the word.
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at:run.start()]) + _encode_blanks(encoding, text[run.start():end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 class _Room:
     """Open rows by the room left in them; ``take`` finds the fullest that still fits a length."""
 
@@ -106,7 +143,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, block_bytes:
                 pieces = []
                 for i, doc_id in enumerate(ids):
                     text = data[offsets[i]:offsets[i + 1]].decode()
-                    tokens = np.array([*encoding.encode_ordinary(text), end], dtype="<i4")
+                    tokens = np.array([*encode(encoding, text), end], dtype="<i4")
                     pieces += [(doc_id, k // size, seen + i, tokens[k:k + size]) for k in range(0, len(tokens), size)]
                 seen += len(texts)
                 out = []
@@ -128,6 +165,8 @@ def pack_documents(docs: DataFrame, ranks: bytes, size: int = 2048, block_bytes:
 
 def packed_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """All documents as packed rows of token ids, by a rank file (by default the byte-level one in TOKENIZER_DIR)."""
+    if not vocabulary and not os.environ.get("TOKENIZER_DIR"):
+        raise ValueError("name a rank file as vocabulary, or set TOKENIZER_DIR to the folder with byte_bpe_50k.tiktoken")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = file.read()
