@@ -10,6 +10,7 @@ Batch jobs:
     failing-pages   for every server error, the last success of the same URL
     response-sizes  median and 99th percentile of response sizes per feed, hour
                     and day; keeps the hourly summaries beside the report
+    funnel          visits per hour that reach each step on the way to an order
     visit-paths     pages that many visits request one after another
     busy-sections   sections of the site busy beyond their busy subsections
     damaged-lines   patterns among the lines that cannot be parsed
@@ -73,12 +74,16 @@ def _parser() -> argparse.ArgumentParser:
             report.add_argument("--feeds", required=True)
         report.add_argument("--output", required=True, help="new folder for the report")
 
-    for name in ("failing-pages", "response-sizes", "visit-paths", "busy-sections", "damaged-lines"):
+    for name in ("failing-pages", "response-sizes", "visit-paths", "busy-sections", "damaged-lines", "funnel"):
         report = sub.add_parser(name)
         report.add_argument("--events", required=True, help="log_events Parquet files")
         report.add_argument("--output", required=True, help="new folder for the report")
         if name in ("visit-paths", "busy-sections"):
             report.add_argument("--share", type=float, default=0.01, help="least share of all visits or requests")
+        if name == "funnel":
+            report.add_argument("--steps", nargs="+", default=["/product/", "/cart", "/api/v1/orders/"],
+                                help="how the request of each step begins")
+            report.add_argument("--gap", type=int, default=1800, help="seconds without a request that end a visit")
 
     shared = sub.add_parser("shared-visitors")
     shared.add_argument("--events", required=True, help="folder of log_events Parquet files")
@@ -176,12 +181,14 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "response-sizes":
         insight_jobs.write_response_sizes(read_table_file(spark, args.events, "log_events"), args.output)
         return
-    if args.job in ("failing-pages", "visit-paths", "busy-sections", "damaged-lines"):
+    if args.job in ("failing-pages", "visit-paths", "busy-sections", "damaged-lines", "funnel"):
         events = read_table_file(spark, args.events, "log_events")
         if args.job == "failing-pages":
             report = failures.last_success_before_error(events)
         elif args.job == "visit-paths":
             report = visit_paths.common_paths(events, args.share)
+        elif args.job == "funnel":
+            report = visit_paths.conversion_funnel(events, tuple(args.steps), args.gap)
         elif args.job == "busy-sections":
             report = sections.busy_sections(events, args.share)
         else:

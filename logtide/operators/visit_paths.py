@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,3 +79,36 @@ def common_paths(events: DataFrame, share: float = 0.01, gap: int = 1800) -> Dat
         found = found.union(grown.select("path", "visits"))
         paths = grown.select("path_id", "path")
         held = pairs.join(longer, ["first_id", "next_id"]).select("ip", "visit", "at", "path_id")
+
+
+def conversion_funnel(events: DataFrame, prefixes: tuple[str, ...] = ("/product/", "/cart", "/api/v1/orders/"),
+                      gap: int = 1800) -> DataFrame:
+    """How many of the visits that start in each UTC hour reach each step on the way to an order.
+
+    A visit reaches a step with a request that begins with the step's prefix
+    and comes after the one that reached the step before; other requests may
+    lie between. Taking the earliest such request each time finds every visit
+    that reaches the end. Repeated events count once, and a step that no visit
+    reaches has 0. Each step is one aggregation, so a long visit is no single task.
+    """
+    meets = F.array(*[F.col("request").startswith(F.lit(prefix)) for prefix in prefixes]).alias("meets")
+    requests = (parse_access_log(events, keep=["event_id", "arrival_ts"]).dropDuplicates(["event_id"])
+                .select("event_id", "arrival_ts", "ip", F.struct("arrival_ts", meets).alias("page")))
+    steps, _ = numbered_steps(requests, gap, min(60, gap))
+    hits = steps.where(F.exists("page.meets", lambda met: met)).select("ip", "visit", "at", "page.meets")
+    reached = materialize(
+        steps.groupBy("ip", "visit").agg(F.min("page.arrival_ts").alias("start"))
+        .select("ip", "visit", F.window("start", "1 hour")["start"].alias("hour_start"), F.lit(0).cast("long").alias("after")),
+        "visit-starts")
+    named = F.array(*[F.struct(F.lit(step).alias("step"), F.lit(prefix).alias("prefix"))
+                      for step, prefix in enumerate(prefixes, 1)])
+    report = reached.select("hour_start").distinct().select("hour_start", F.inline(named))
+    counts = []
+    for step in range(len(prefixes)):
+        reached = materialize(
+            hits.where(F.col("meets")[step]).join(reached, ["ip", "visit"]).where("at > after")
+            .groupBy("ip", "visit", "hour_start").agg(F.min("at").alias("after")), "visits-at-step")
+        counts.append(reached.groupBy("hour_start").agg(F.count(F.lit(1)).alias("visits"))
+                      .withColumn("step", F.lit(step + 1)))
+    return (report.join(reduce(DataFrame.unionByName, counts), ["hour_start", "step"], "left")
+            .select("hour_start", "step", "prefix", F.coalesce("visits", F.lit(0)).cast("long").alias("visits")))

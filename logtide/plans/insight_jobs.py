@@ -88,3 +88,8 @@ def error_burst_alerts(spark: SparkSession, data_dir: str, pause: int = 600, lea
     out = new_work_dir(spark, "error-alerts")
     jobs.run_to_end(alerts.start_error_alerts(_stream(spark, data_dir), out, pause, least))
     return alerts.read_error_alerts(spark, out)
+
+
+def conversion_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits per hour get from a product through the cart to an order."""
+    return materialize(visit_paths.conversion_funnel(read_table(spark, data_dir, "log_events")), "conversion-funnel")

@@ -20,6 +20,7 @@ CASES = {
     "event_dedup_stream": insight_jobs_sql.EVENT_DEDUP_SQL,
     "last_success_before_error": insight_jobs_sql.LAST_SUCCESS_BEFORE_ERROR_SQL,
     "error_burst_alerts": insight_jobs_sql.ERROR_BURST_ALERTS_SQL,
+    "conversion_funnel_job": insight_jobs_sql.CONVERSION_FUNNEL_SQL,
 }
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 PATTERN = re.compile(LOG_PATTERN, re.ASCII)
@@ -299,3 +300,26 @@ def test_insight_programs(spark, sf0001, scratch):
     assert spark.read.parquet(f"{out}/dedup/events").count() == table.select("event_id").distinct().count()
     main(["error-alerts", *landing, "--output", f"{out}/alerts", "--least", "1"])
     assert alerts.read_error_alerts(spark, f"{out}/alerts").count()
+
+
+def test_funnel_steps_are_taken_in_order_and_within_one_visit(spark):
+    # Made-up visits: a buys; b goes to the cart first; c pauses before the cart; d starts an hour later and only looks.
+    urls = [("a", 0, "/product/1"), ("a", 1, "/about"), ("a", 1, "/cart"), ("a", 90, "/api/v1/orders/7"), ("a", 90, "/cart"),
+            ("b", 5, "/cart?x"), ("b", 6, "/product/2"), ("b", 7, "/api/v1/orders/8"), ("c", 10, "/product/3"),
+            ("c", 1810, "/cart"), ("c", 1811, "/api/v1/orders/9"), ("d", 3700, "/Product/1"), ("d", 3701, "/")]
+    rows = [(i, at, ip, url, 200) for i, (ip, at, url) in enumerate(urls)]
+    events = _events(spark, [*rows, *rows[:3], (99, 0, None, None, None)])
+    got = {(r.hour_start.hour, r.step, r.prefix): r.visits for r in visit_paths.conversion_funnel(events).collect()}
+    names = ("/product/", "/cart", "/api/v1/orders/")
+    assert got == {(hour, step, name): n for hour, found in ((0, (3, 1, 1)), (1, (0, 0, 0)))
+                   for step, (name, n) in enumerate(zip(names, found, strict=True), 1)}
+    same = visit_paths.conversion_funnel(events, ("/product/", "/product/"), gap=1801).where("visits > 0").collect()
+    assert [(r.step, r.visits) for r in same] == [(1, 3)]  # one request does not take two steps
+    assert visit_paths.conversion_funnel(events.limit(0)).collect() == []
+
+
+def test_funnel_program(spark, scratch):
+    folder, out = _stored(spark, scratch, [[(1, 0, "a", "/in", 200), (2, 40, "a", "/out", 200)]]), tempfile.mkdtemp(dir=scratch)
+    main(["funnel", "--events", folder, "--output", f"{out}/report", "--steps", "/in", "/out", "--gap", "30"])
+    report = spark.read.parquet(f"{out}/report").orderBy("step").collect()
+    assert [(r.prefix, r.visits) for r in report] == [("/in", 1), ("/out", 0)]
