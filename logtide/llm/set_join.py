@@ -288,6 +288,8 @@ def _groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str =
     # Further rounds draw a centre for each signature that holds sets still apart, until that links no more.
     for turn in count(1):
         parts = components(links)
+        # The groups so far stand for all their links, and take fewer rounds to join with others.
+        links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b")
         held = given.select("node", "signature").join(parts, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
         drawn = F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("component"))
