@@ -36,7 +36,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.llm.graph import components
@@ -212,9 +212,14 @@ def _sketch(n: int, percent: int):
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``linked`` for each pair ``a``, ``b``, and ``new``: the elements of a that b lacks."""
+    """``linked`` for each pair ``a``, ``b``, and ``new``: the elements of a that b lacks.
+
+    Sets are larger than texts, so only those that occur in a pair are shuffled.
+    """
+    pairs = key_table(pairs.select("a", "b"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    right = (sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+             .join(pairs.select("b"), "b", "left_semi"))
 
     def compare(batches):
         for batch in batches:
@@ -230,7 +235,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  pa.array(new, type=pa.list_(pa.int64()))], names=["a", "b", "linked", "new"])
 
     return map_in_small_batches(
-        pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right"),
+        left.join(pairs, "a").join(right, "b").select("a", "b", "left", "right"),
         compare, "a long, b long, linked boolean, new array<long>")
 
 
@@ -256,11 +261,12 @@ def _groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str =
          pa.field("signatures", pa.list_(pa.int64()))], _sketch(shingle, percent)), "set-signatures")
 
     # Equal sets are one node. Only signatures that different nodes share matter.
-    given = sketches.select("node", F.explode("signatures").alias("signature"))
-    shared = (given.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                             F.count("*").alias("holders"))
-              .where("low <> high").select("signature", "holders"))
-    given = materialize(given.join(shared, "signature").distinct(), "shared-signatures")
+    same = Window.partitionBy("signature")
+    given = materialize(
+        sketches.select("node", F.explode("signatures").alias("signature"))
+        .select("node", "signature", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"),
+                F.count("*").over(same).alias("holders"))
+        .where("low <> high").select("signature", "node", "holders").distinct(), "shared-signatures")
     sets = sketches.groupBy("node").agg(F.first("fewest").alias("fewest"), F.first("n_shingles").alias("size"),
                                         F.min("row_key").alias("row_key"))
     support = materialize(given.groupBy("node").agg(F.count("*").alias("support"), F.sum("holders").alias("weight"))
@@ -286,18 +292,22 @@ def _groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str =
     sketched = materialize(support.select("node", "size").join(sets.select("node", "parity"), "node"), "sketches")
 
     # Further rounds draw a centre for each signature that holds sets still apart, until that links no more.
+    # It comes from the largest group under the signature, so that only the sets outside that group are compared.
     for turn in count(1):
         parts = components(links)
         # The groups so far stand for all their links, and take fewer rounds to join with others.
         links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b")
         held = given.select("node", "signature").join(parts, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        drawn = F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("component"))
-        apart = (held.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.max(drawn).alias("centre")).where("low <> high")
-                 .select("signature", F.col("centre.node").alias("b"), F.col("centre.component").alias("other")))
+            "component", F.coalesce("component", "node")).repartition("signature")
+        drawn = F.max(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node")))["node"]
+        largest = F.max(F.struct("holders", "b", "component"))
+        apart = (held.groupBy("signature", "component").agg(F.count("*").alias("holders"), drawn.alias("b"))
+                 .groupBy("signature").agg(F.count("*").alias("groups"), largest.alias("centre")).where("groups > 1")
+                 .select("signature", F.col("centre.b").alias("b"), F.col("centre.component").alias("other")))
         apart = materialize(held.join(apart, "signature"), "apart")
-        near = apart.where("component <> other").select(F.col("node").alias("a"), "b").distinct()
+        # One link to a group is enough, so a set is compared with one centre of each.
+        near = (apart.where("component <> other").groupBy(F.col("node").alias("a"), "other")
+                .agg(F.max(F.struct(F.xxhash64("b", F.lit(turn)), F.col("b")))["b"].alias("b")))
         found = materialize(_compared(_close_pairs(near, sketched, percent), sets, percent).where("linked").select("a", "b"),
                             "found-links")
         if found.isEmpty():

@@ -113,3 +113,18 @@ def test_pairs_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
     rows = [(0, text), *((i, edited(text, i, 0.025)) for i in range(1, 600))]
     assert _got(documents(spark, rows)) == brute_force(rows)
     assert tables["close-pairs"].count() < len(rows)
+
+
+def test_a_large_group_is_not_compared_with_every_text_that_quotes_it(spark, monkeypatch):
+    """Texts that quote much of a widely copied one are each compared with one copy, not with all."""
+    text, tables, close = prose(1, 300), [], set_join._close_pairs
+
+    def keep(pairs, *others):
+        tables.append(pairs)
+        return close(pairs, *others)
+
+    monkeypatch.setattr(set_join, "_close_pairs", keep)
+    quotes = [(1000 + i, " ".join(text.split()[:190]) + " " + prose(i + 10, 100)) for i in range(40)]
+    rows = [*((i, edited(text, i, 0.01)) for i in range(400)), *quotes]
+    assert _got(documents(spark, rows)) == brute_force(rows)
+    assert max(pairs.count() for pairs in tables) < 400
