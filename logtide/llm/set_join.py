@@ -22,7 +22,7 @@ centre, the set whose signatures are the most widely shared, which settles most
 large group of near copies. Those still apart are compared with other centres,
 one drawn for each signature, until that links no more. Two sets that are then still
 apart can only be similar if they have enough in common inside the centre, or share elements that the
-centre lacks. Each set also has a parity sketch: every element flips one of
+centre lacks, some of the rarest among them. Each set also has a parity sketch: every element flips one of
 1024 bits. Two sketches never differ in more bits than their sets do in
 elements, so a pair whose sketches differ in too many is dropped for certain,
 and only what is left is compared on the full sets.
@@ -239,6 +239,39 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compare, "a long, b long, linked boolean, new array<long>")
 
 
+def _met_around_centres(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of one centre that can only be similar by elements it lacks, once for each element both give.
+
+    The larger set must have ``percent`` % of its elements in common with the smaller one, and the smaller one more of
+    its own. What the centre does not account for is due from the elements it lacks. If n of them are due, one of
+    these is among all but the last n - 1, so the last ones are not given. The most common come last: a passage that
+    many texts quote is given by none of them, unless it makes up most of the text. ``fewest`` is the number of given
+    elements that a similar pair has in common.
+    """
+    holders = F.count("*").over(Window.partitionBy("centre", "element"))
+    shared = (members.select("node", "centre", F.explode("new").alias("element")).withColumn("holders", holders)
+              .where("holders > 1").groupBy("node")
+              .agg(F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("shared")))
+    known = materialize(members.select("node", "size", "centre", "component", "inside").join(shared, "node"), "shared-elements")
+
+    def given(common: Column) -> DataFrame:
+        due = F.greatest(F.ceil(common) - F.col("inside"), F.lit(1)).cast("int")
+        return (known.withColumn("due", due).where(F.size("shared") >= F.col("due"))
+                .withColumn("element", F.explode(F.slice("shared.element", 1, F.size("shared") - F.col("due") + 1)))
+                .drop("shared"))
+
+    smaller = given(2 * percent * F.col("size") / (100 + percent)).alias("x")
+    larger = given(percent * F.col("size") / 100).alias("y")
+    fewest = (F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+              - F.least("x.inside", "y.inside"))
+    return smaller.join(
+        larger, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.element") == F.col("y.element"))
+        & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
+        & (F.col("x.component") != F.col("y.component")) & (fewest > 0)
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+             (fewest - F.greatest("x.due", "y.due") + 1).alias("fewest"))
+
+
 def similar_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """The id of every document, ``n_shingles``, and ``component_id``: the smallest id reachable by links.
@@ -332,13 +365,9 @@ def _groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str =
             (F.col("x.centre") != F.col("y.centre")) | (most_inside >= needed)) & _close(percent))
         .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(F.least("x.fewest", "y.fewest")).alias("fewest"))
         .where("shared >= fewest").select("a", "b"))
-    # Around one centre, other similar pairs have in common some of what the centre lacks.
-    new = members.select("node", "size", "centre", "component", "inside", F.explode("new").alias("element"))
-    by_element = (
-        new.alias("x").join(new.alias("y"), (F.col("x.centre") == F.col("y.centre"))
-                            & (F.col("x.element") == F.col("y.element")) & differ & (most_inside < needed))
-        .groupBy(*pair).agg(F.count("*").alias("shared"), F.first(needed - most_inside).alias("fewest"))
-        .where("shared >= fewest").select("a", "b"))
+    by_element = (_met_around_centres(members, percent).groupBy("a", "b")
+                  .agg(F.count("*").alias("shared"), F.first("fewest").alias("fewest"))
+                  .where("shared >= fewest").select("a", "b"))
     pairs = materialize(_close_pairs(by_signature.union(by_element).distinct(), sketched, percent), "close-pairs")
     links = links.union(materialize(_compared(pairs, sets, percent).where("linked").select("a", "b"), "linked"))
 

@@ -128,3 +128,14 @@ def test_a_large_group_is_not_compared_with_every_text_that_quotes_it(spark, mon
     rows = [*((i, edited(text, i, 0.01)) for i in range(400)), *quotes]
     assert _got(documents(spark, rows)) == brute_force(rows)
     assert max(pairs.count() for pairs in tables) < 400
+
+
+def test_a_passage_that_the_centre_lacks_pairs_no_texts(spark):
+    """Sets around one centre that quote the same passage do not meet; those that are similar do."""
+    schema = "node long, size long, centre long, component long, inside long, new array<long>"
+    quotes = [(i, 150, 0, i, 30, [*range(60), *range(1000 * i, 1000 * i + 60)]) for i in range(1, 300)]
+    alike = [(1000 + i, 150, 0, 1000 + i, 30, [*range(60), *range(-55, 0), *range(10**6 + 10 * i, 10**6 + 10 * i + 5)])
+             for i in range(2)]
+    met = set_join._met_around_centres(spark.createDataFrame(quotes + alike, schema), 75).collect()
+    assert {(r["a"], r["b"]) for r in met} == {(1000, 1001)}
+    assert len(met) >= met[0]["fewest"]
