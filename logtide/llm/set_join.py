@@ -20,7 +20,7 @@ pair is verified on the full sets.
 Sets that meet under a signature are not paired off. Each is compared with a
 centre, the set whose signatures are the most widely shared, which settles most of a
 large group of near copies. Those still apart are compared with other centres,
-one drawn for each signature, until that links no more. Two sets that are then still
+drawn for each signature, until that links hardly any more. Two sets that are then still
 apart can only be similar if they have enough in common inside the centre, or share elements that the
 centre lacks, some of the rarest among them. Each set also has a parity sketch: every element flips one of
 1024 bits. Two sketches never differ in more bits than their sets do in
@@ -324,8 +324,9 @@ def _groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str =
     links = compared.where("linked").select("a", "b")
     sketched = materialize(support.select("node", "size").join(sets.select("node", "parity"), "node"), "sketches")
 
-    # Further rounds draw a centre for each signature that holds sets still apart, until that links no more.
+    # Further rounds draw a centre for each signature that holds sets still apart, until that links hardly any more.
     # It comes from the largest group under the signature, so that only the sets outside that group are compared.
+    few = support.count() / 1000
     for turn in count(1):
         parts = components(links)
         # The groups so far stand for all their links, and take fewer rounds to join with others.
@@ -338,14 +339,15 @@ def _groups(docs: DataFrame, percent: int = 75, shingle: int = 5, doc_id: str =
                  .groupBy("signature").agg(F.count("*").alias("groups"), largest.alias("centre")).where("groups > 1")
                  .select("signature", F.col("centre.b").alias("b"), F.col("centre.component").alias("other")))
         apart = materialize(held.join(apart, "signature"), "apart")
-        # One link to a group is enough, so a set is compared with one centre of each.
-        near = (apart.where("component <> other").groupBy(F.col("node").alias("a"), "other")
-                .agg(F.max(F.struct(F.xxhash64("b", F.lit(turn)), F.col("b")))["b"].alias("b")))
+        # A set is compared with the one it meets under most signatures. Passages that many texts quote bring each of
+        # them together with many others, of which few are similar.
+        near = (apart.where("component <> other").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("shared"))
+                .groupBy("a").agg(F.max(F.struct(F.col("shared"), F.xxhash64("b", F.lit(turn)), F.col("b")))["b"].alias("b")))
         found = materialize(_compared(_close_pairs(near, sketched, percent), sets, percent).where("linked").select("a", "b"),
                             "found-links")
-        if found.isEmpty():
-            break
         links = links.union(found)
+        if found.count() <= few:
+            break
 
     # Sets still apart are compared pair by pair, if they can be similar at all.
     # ``inside`` is what a set has in common with its centre.

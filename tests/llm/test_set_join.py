@@ -139,3 +139,17 @@ def test_a_passage_that_the_centre_lacks_pairs_no_texts(spark):
     met = set_join._met_around_centres(spark.createDataFrame(quotes + alike, schema), 75).collect()
     assert {(r["a"], r["b"]) for r in met} == {(1000, 1001)}
     assert len(met) >= met[0]["fewest"]
+
+
+def test_texts_that_quote_a_passage_are_compared_with_one_other_at_a_time(spark, monkeypatch):
+    tables, close = [], set_join._close_pairs
+
+    def keep(pairs, *others):
+        tables.append(pairs)
+        return close(pairs, *others)
+
+    monkeypatch.setattr(set_join, "_close_pairs", keep)
+    passage = prose(1, 80)
+    rows = [(i, f"{passage} {prose(i + 10, 50)}") for i in range(400)]
+    assert _got(documents(spark, rows)) == brute_force(rows)
+    assert max(pairs.count() for pairs in tables) <= len(rows)
