@@ -14,7 +14,8 @@ changed windows are upserted (batch-keyed) into the output table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from logtide.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}
 
+SHUFFLE_PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+SMALL_STATE_PARTITIONS = 4
+
 _COUNT_SCHEMA = "batch_start timestamp, batch_end timestamp"
 
 
@@ -42,6 +46,26 @@ def _start(writer, output_dir: str, name: str, trigger: dict | None,
                   .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+@contextmanager
+def _small_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in few partitions.
+
+    Every trigger loads and saves the state of each partition, however little
+    it holds, so totals of a few keys should not be spread over hundreds. A
+    query keeps the number that its checkpoint began with.
+    """
+    before = spark.conf.get(SHUFFLE_PARTITIONS_CONF, None)
+    usual = int(spark.conf.get(SHUFFLE_PARTITIONS_CONF))
+    spark.conf.set(SHUFFLE_PARTITIONS_CONF, str(min(usual, SMALL_STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS_CONF)
+        else:
+            spark.conf.set(SHUFFLE_PARTITIONS_CONF, before)
+
+
 Streams = DataFrame | list[DataFrame]
 
 
@@ -142,7 +166,8 @@ def start_method_totals(events: Streams, output_dir: str, trigger: dict | None =
     requests = parse.parse_access_log(_merged(events), keep=[])
     totals = requests.groupBy("method").agg(F.count(F.lit(1)).alias("total"))
     writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
-    return _start(writer, output_dir, "method_totals", trigger, checkpoint_dir)
+    with _small_state(totals.sparkSession):
+        return _start(writer, output_dir, "method_totals", trigger, checkpoint_dir)
 
 
 def read_method_totals(spark: SparkSession, output_dir: str) -> DataFrame:

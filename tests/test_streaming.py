@@ -1,6 +1,7 @@
 """Streaming jobs: stream results equal table results, restarts lose and repeat nothing."""
 
 import datetime as dt
+import glob
 import tempfile
 import time
 
@@ -139,6 +140,14 @@ def test_totals_survive_restarts(spark, scratch, landing):
     _same(jobs.read_method_totals(spark, out), want)
 
 
+def test_totals_of_few_methods_have_little_state_to_save(spark, scratch, landing):
+    out = tempfile.mkdtemp(prefix="totals-", dir=scratch)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.run_to_end(jobs.start_method_totals(streams.feed_event_streams(spark, landing[0], ["a", "b"], None), out))
+    assert 0 < len(glob.glob(f"{out}/checkpoints/method_totals/state/0/[0-9]*")) <= 4 < int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_ingest_is_exactly_once_across_restarts(spark, scratch, landing):
     root, df = landing
     out = tempfile.mkdtemp(prefix="ingest-", dir=scratch)
