@@ -390,7 +390,8 @@ def start_status_counts_by_log_time(events: Streams, output_dir: str, length: in
 
     requests = watermarked(events, "event_ts", watermark, typed)
     per = counts.status_counts_window(requests, length, slide, ts="event_ts")
-    return start_append(per, output_dir, "status_counts", trigger)
+    with _small_state(per.sparkSession):
+        return start_append(per, output_dir, "status_counts", trigger)
 
 
 # -- access-log analytics: five reports from one stream ------------------------------------

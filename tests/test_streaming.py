@@ -170,6 +170,13 @@ def test_slow_feed_is_counted_beside_a_fast_one(spark, scratch, landing):
     assert got.agg(F.sum("events")).first()[0] == df.count()
 
 
+def test_open_log_time_windows_have_little_state_to_save(spark, scratch, landing):
+    out = tempfile.mkdtemp(prefix="windows-", dir=scratch)
+    jobs.run_to_end(jobs.start_status_counts_by_log_time(
+        streams.feed_event_streams(spark, landing[0], ["a", "b"], None), out))
+    assert 0 < len(glob.glob(f"{out}/checkpoints/status_counts/state/0/[0-9]*")) <= 4
+
+
 def test_log_time_windows_drop_only_late_rows(spark, scratch):
     # Made-up feed: three closed files; the last holds one request dated two hours
     # before anything seen so far, which the one-minute watermark must drop.
